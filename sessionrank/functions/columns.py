@@ -111,22 +111,16 @@ def parse_timestamp_text(c: ColumnOrName) -> Column:
 
     Text must match :data:`TIMESTAMP_TEXT` and name a real calendar time
     (2025-02-30 and hour 24 are rejected). The wall-clock value is kept as is,
-    with no time-zone shift.
+    with no time-zone shift. Once the pattern matches, every part sits at a
+    fixed position, so it is cut out with plain substrings.
     """
     c = _col(c)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, TIMESTAMP_TEXT, i)
-
-    seconds = F.concat(part(6), F.lit("."), F.rpad(part(7), 6, "0")).cast("decimal(8,6)")
-    parsed = F.try_make_timestamp_ntz(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        seconds,
-    )
+    def part(pos: int, length: int) -> Column:
+        return F.substring(c, pos, length).cast("int")
+
+    seconds = F.concat(F.substring(c, 18, 2), F.lit("."), F.rpad(F.substring(c, 21, 6), 6, "0")).cast("decimal(8,6)")
+    parsed = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds)
     return F.when(c.rlike(TIMESTAMP_TEXT), parsed)
 
 
