@@ -56,19 +56,23 @@ def _occurrences(header: Column, name: str) -> Column:
     return F.size(F.filter(header, lambda x: x == F.lit(name)))
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: header size, 1-based position of each required column, usability."""
-    header = header_names(F.col(S.LINE))
+def header_facts(header_line: Column) -> list[Column]:
+    """Header size, 1-based position of each required column (0 if absent), usability."""
+    header = header_names(header_line)
     usable = None
     for name in REQUIRED:
         once = _occurrences(header, name) == 1
         usable = once if usable is None else usable & once
-    return lines.where(F.col(S.LINE_NO) == 1).select(
-        S.FILE_NAME,
+    return [
         F.size(header).alias(HEADER_SIZE),
         *[F.array_position(header, name).cast("int").alias(_pos(name)) for name in REQUIRED],
         usable.alias(USABLE),
-    )
+    ]
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file with its :func:`header_facts`."""
+    return lines.where(F.col(S.LINE_NO) == 1).select(S.FILE_NAME, *header_facts(F.col(S.LINE)))
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
