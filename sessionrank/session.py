@@ -29,12 +29,21 @@ SESSION_DEFAULTS = {
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "sessionrank", **conf: str
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "sessionrank",
+    driver_memory: str = "8g",
+    **conf: str,
 ) -> SparkSession:
-    """Create (or return) a session configured with :data:`SESSION_DEFAULTS`."""
+    """Create (or return) a session configured with :data:`SESSION_DEFAULTS`.
+
+    ``driver_memory`` applies when this call starts the JVM, as it does for a
+    local session, whose executors share the driver's heap.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(SESSION_DEFAULTS)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    settings["spark.driver.memory"] = driver_memory
     settings.update(conf)
     for key, value in settings.items():
         builder = builder.config(key, value)

@@ -29,11 +29,18 @@ TEXT_COUNTS_SCHEMA = T.StructType(
 
 
 def _lines_with_facts(files: DataFrame) -> DataFrame:
+    """One row per line with its file's header facts.
+
+    The facts are computed before the explode, so exploded rows never carry
+    the file's whole text.
+    """
     first_line = F.substring_index(F.col(CONTENT), "\n", 1)
+    with_facts = files.select(S.FILE_NAME, CONTENT, *L.header_facts(first_line))
+    facts = [c for c in with_facts.columns if c not in (S.FILE_NAME, CONTENT)]
     body = F.regexp_replace(F.col(CONTENT), r"\n$", "")
-    exploded = files.select(
+    exploded = with_facts.select(
         S.FILE_NAME,
-        *L.header_facts(first_line),
+        *facts,
         F.posexplode(F.split(body, "\n", -1)).alias("_pos", S.LINE),
     )
     return exploded.withColumn(S.LINE_NO, (F.col("_pos") + 1).cast("bigint")).drop("_pos")
