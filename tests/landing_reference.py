@@ -26,11 +26,9 @@ def split_line(line):
 
 
 def unquote(field):
-    if field == "":
-        return None
     if len(field) >= 2 and field[0] == '"' and field[-1] == '"':
-        return field[1:-1].replace('""', '"')
-    return field
+        field = field[1:-1].replace('""', '"')
+    return field or None
 
 
 def parse_time(text):
