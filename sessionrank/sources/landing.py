@@ -128,15 +128,19 @@ def parse_with_headers(joined: DataFrame) -> DataFrame:
     )
     df = df.withColumns({LINE_FAULT: line_fault, "_parsed": F.col("_usable") & F.col("_well_formed")})
     parsed = F.col("_parsed")
-    return df.select(
-        *keep,
+    record = F.struct(
+        *[F.col(c) for c in keep],
         *[F.when(parsed, value_at(F.col("_values"), F.col(_pos(name)))).alias(name) for name in (S.USER, S.SESSION, S.PLATFORM)],
         F.when(parsed, F.col("_time")).alias(S.TIME),
         F.when(parsed, value_at(F.col("_values"), F.col(_pos(S.TYPE)))).alias(S.TYPE),
         F.when(parsed, F.col(TIME_TEXT)).alias(TIME_TEXT),
-        LINE_FAULT,
+        F.col(LINE_FAULT),
         F.when(~F.col("_usable"), F.lit(MISSING_COLUMN)).otherwise(F.col(LINE_FAULT)).alias(REASON),
     )
+    # The parsed record leaves through a generator: filters on its fields
+    # (cleaning, well-formedness) then stay above it instead of being pushed
+    # down with the parse inlined, so each line is split and unquoted once.
+    return df.select(F.inline(F.array(record)))
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
