@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 # Defaults for a session that runs these jobs. AQE re-plans joins and
 # coalesces shuffle partitions at run time and splits skewed join partitions.
+# Streaming state lives in RocksDB on local disk, not in the executor heap.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -25,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Commits write a changelog instead of a full RocksDB checkpoint each trigger.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
