@@ -234,3 +234,17 @@ def test_with_position_orders_whole_result(spark, small_dir):
     assert [r.position for r in ordered] == list(range(1, len(ordered) + 1))
     keys = [(r.platform, -r.session_count, r.user_id) for r in ordered]
     assert keys == sorted(keys, key=lambda k: ([-ord(c) for c in k[0]] + [0], k[1], k[2]))
+
+
+def test_csv_leaderboard_equals_convert_then_store_leaderboard(spark, small_dir, tmp_path):
+    from sessionrank.plans.store import store_leaderboard
+    from sessionrank.sinks import writers
+    from sessionrank.sources.tables import read_store
+
+    writers.write_csv(A.activity(spark, small_dir), str(tmp_path / "csv"))
+    direct = files.top_users_from_csv(spark, str(tmp_path / "csv"), 3, "text", output=str(tmp_path / "direct"))
+    files.convert_csv_files(spark, str(tmp_path / "csv"), str(tmp_path / "store"))
+    via_store = store_leaderboard(read_store(spark, str(tmp_path / "store")), 3)
+    assert rows_of(direct) == rows_of(via_store)
+    inferred = files.top_users_from_csv(spark, str(tmp_path / "csv"), 3, "infer", output=str(tmp_path / "i"))
+    assert rows_of(inferred) == rows_of(A.leaderboard(A.activity(spark, small_dir), 3))
