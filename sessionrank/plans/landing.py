@@ -208,20 +208,27 @@ def strict_offender(lines_df: DataFrame) -> tuple[str, int, str] | None:
     return (first[0][S.FILE_NAME], first[0][S.LINE_NO], first[0]["problem"]) if first else None
 
 
-def top_users_csv_strict(spark: SparkSession, tables_dir: str, n: int = 3, output: str | None = None) -> DataFrame:
-    """Like :func:`top_users_csv`, but refuse any unusable file or malformed line.
+def strict_leaderboard(lines_df: DataFrame, n: int = 3) -> DataFrame:
+    """Top ``n`` per platform from landed lines, refusing any unusable file or malformed line.
 
     Raises :class:`MalformedInputError` naming the first offending file and
-    line, before anything is written.
+    line (by file name, then line number) before any result is computed.
     """
-    source = lines(spark, tables_dir)
-    offender = strict_offender(source)
+    offender = strict_offender(lines_df)
     if offender is not None:
         file_name, line_no, problem = offender
         if problem == L.MISSING_COLUMN:
             raise MalformedInputError(f"{file_name}: header lacks a required column")
         raise MalformedInputError(f"{file_name}: line {line_no}: {problem}")
-    top = csv_leaderboard(L.well_formed(L.parse_lines(source)), n)
+    return csv_leaderboard(L.well_formed(L.parse_lines(lines_df)), n)
+
+
+def top_users_csv_strict(spark: SparkSession, tables_dir: str, n: int = 3, output: str | None = None) -> DataFrame:
+    """Like :func:`top_users_csv`, but refuse any unusable file or malformed line.
+
+    On refusal it raises :class:`MalformedInputError` and writes nothing.
+    """
+    top = strict_leaderboard(lines(spark, tables_dir), n)
     return _write_board(spark, top, output or run_dir(spark, "top_users_csv_strict"))
 
 

@@ -21,6 +21,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,6 +54,22 @@ def build_session(
     return builder.getOrCreate()
 
 
+# Target bytes per shuffle partition: small enough to aggregate and sort in an
+# executor core's share of memory without heavy spilling, large enough to keep
+# task overhead low.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, minimum: int = 8) -> int:
+    """Initial shuffle partitions for a job reading ``input_bytes``.
+
+    Set it as ``spark.sql.shuffle.partitions`` (or AQE's initial partition
+    number); adaptive execution then coalesces partitions that turn out small.
+    At 100 TB of input this gives about 400,000 partitions before coalescing.
+    """
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job output and checkpoints.
 

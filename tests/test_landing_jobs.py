@@ -114,7 +114,7 @@ def test_normalized_quarantined_leaderboard(spark, data_dir, reference):
     assert rows_of(P.top_users_csv_quarantined(spark, data_dir)) == R.leaderboard(rows)
 
 
-# Hand-written landed files: one good, one with malformed lines, one lacking a column.
+# Landed files made up for this test: one good, one with malformed lines, one lacking a column.
 HANDMADE = [
     ("good.csv", ["platform,user_id,session_id,activity_type,activity_time,device",
                   'iOS,007,s1,view,2025-01-01T10:00:00.5,"pixel, 7"',
@@ -154,13 +154,15 @@ def test_single_file_fail_fast(spark, handmade):
 
 def test_strict_refuses_and_accepts(spark, handmade):
     with pytest.raises(P.MalformedInputError, match="bad.csv: line 3: unbalanced_quote"):
-        if P.strict_offender(handmade) is not None:
-            name, line, problem = P.strict_offender(handmade)
-            raise P.MalformedInputError(f"{name}: line {line}: {problem}")
+        P.strict_leaderboard(handmade)
+    with pytest.raises(P.MalformedInputError, match="short.csv: header lacks a required column"):
+        P.strict_leaderboard(handmade.where("file_name = 'short.csv'"))
     good = handmade.where("file_name = 'good.csv'")
-    assert P.strict_offender(good) is None
-    board = rows_of(P.csv_leaderboard(L.well_formed(L.parse_lines(good))))
-    assert board == [(" iOS", "10", 1), ("iOS", "007", 1), ("iOS", "7", 1)]
+    assert rows_of(P.strict_leaderboard(good)) == [(" iOS", "10", 1), ("iOS", "007", 1), ("iOS", "7", 1)]
+
+
+def test_strict_rows_are_empty_on_refusal(spark, data_dir):
+    assert P.top_users_csv_strict_rows(spark, data_dir).collect() == []
 
 
 def test_header_report(spark, handmade):

@@ -13,7 +13,7 @@ from sessionrank.plans import files
 from sessionrank.sources import csv_files
 from sessionrank.sources import landing as L
 
-# Hand-written activity rows: repeated and shared sessions, sentinels, nulls and ties.
+# Activity rows made up for this test: repeated and shared sessions, sentinels, nulls and ties.
 LEADERBOARD_CSV = """user_id,session_id,platform,activity_time,activity_type
 1,a1,iOS,2025-01-01T10:00:00.000000,login
 10,c1,iOS,2025-01-01T12:00:00.000000,view
@@ -106,7 +106,7 @@ def test_normalize_platform_values(spark):
 
 
 def test_strict_keys(spark):
-    # Made-up keys covering each strict rule.
+    # Keys made up for this test, one per strict rule.
     rows = [
         ("42", "s1", "iOS"), ("u$4", "s2", "iOS"), ("user 9", "s3", "iOS"), ("٤٢", "s4", "iOS"),
         ("", "s5", "iOS"), ("ab_cd-9", "x_INVALID_session_2", "iOS"), ("7", "   ", "iOS"),
@@ -136,7 +136,7 @@ def test_timestamp_text(spark):
 
 
 def test_data_quality_lines(spark):
-    # Made-up landed file with one line per data-quality case.
+    # A landed file made up for this test, one line per data-quality case.
     text = [
         "user_id,session_id,platform,activity_time,activity_type",
         '1,"",iOS,,view', "2,NA,iOS,,view", "003,s1, ios ,,view", "u$4,s2,Web,,view",
@@ -214,6 +214,8 @@ def test_approx_counts_within_bounds(spark, data_dir):
 def test_plans_stay_in_the_jvm_and_push_down(spark, small_dir):
     plan = A.leaderboard(A.activity(spark, small_dir), 3)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+    ties = A.top_users_with_ties(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in ties and "rank(" in ties
     assert "ReadSchema: struct<user_id:bigint,session_id:string,platform:string>" in plan
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(session_id), IsNotNull(platform)" in plan
     for df in (A.dedupe_sessions(spark, small_dir), A.cleaning_report(spark, small_dir), A.shared_session_ids(spark, small_dir)):
@@ -221,6 +223,13 @@ def test_plans_stay_in_the_jvm_and_push_down(spark, small_dir):
         assert "EvalPython" not in text and "PythonUDF" not in text
 
 
+def test_shuffle_partitions_for():
+    from sessionrank.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(0) == 8
+    assert shuffle_partitions_for(100 * 1024**4) == 409600
+
+
 def test_union_leaderboards(spark, small_dir):
     board = A.leaderboard(A.activity(spark, small_dir), 3)
     parts = [board.where(f"platform = '{p}'") for p in ("iOS", "Web", "Android")]
