@@ -105,7 +105,7 @@ def generate_activity(
         (F.floor(draw("user") * users).cast("bigint") + 1).alias(S.USER),
         _uuid_text(seed, rid).alias(S.SESSION),
         _pick(PLATFORM_CHOICES, draw("platform")).alias(S.PLATFORM),
-        F.timestamp_add("MICROSECOND", offset, F.lit(start).cast("timestamp_ntz")).alias(S.TIME),
+        F.timestamp_add("MICROSECOND", offset, F.to_timestamp_ntz(F.lit(start.isoformat(sep=" ")))).alias(S.TIME),
         _pick(ACTIVITY_CHOICES, draw("activity")).alias(S.TYPE),
         rid,
     )
