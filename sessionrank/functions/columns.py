@@ -38,15 +38,6 @@ def is_clean(
     )
 
 
-def has_null_key(*keys: ColumnOrName) -> Column:
-    """True if any of the given key columns is null."""
-    cols = [_col(k).isNull() for k in (keys or S.KEYS)]
-    out = cols[0]
-    for c in cols[1:]:
-        out = out | c
-    return out
-
-
 _ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 
@@ -124,12 +115,6 @@ def parse_timestamp_text(c: ColumnOrName) -> Column:
     return F.when(c.rlike(TIMESTAMP_TEXT), parsed)
 
 
-def is_bad_timestamp_text(c: ColumnOrName) -> Column:
-    """True for non-empty text that :func:`parse_timestamp_text` rejects."""
-    c = _col(c)
-    return c.isNotNull() & (c != F.lit("")) & parse_timestamp_text(c).isNull()
-
-
 def uniform_draw(seed: int, tag: str, *cols: ColumnOrName) -> Column:
     """A reproducible uniform number in [0, 1) from a seed, a tag and row values.
 

@@ -35,7 +35,6 @@ UNBALANCED_QUOTE = "unbalanced_quote"
 FIELD_COUNT = "field_count"
 BAD_TIMESTAMP = "bad_timestamp"
 
-HEADER = "header"
 HEADER_SIZE = "header_size"
 USABLE = "usable"
 TIME_TEXT = "activity_time_text"
