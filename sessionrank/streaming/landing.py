@@ -1,14 +1,21 @@
-"""Streaming jobs over landed CSV files, taken whole as they arrive.
-
-Each file's header is its own first line, so a micro-batch parses its files
-without any join, with the same line rules as the batch jobs
-(:mod:`sessionrank.sources.landing`). Files are taken once each, also across
-restarts, by the file source's checkpointed log.
+"""Streaming jobs over landed CSV files arriving as line tables.
+
+New files of line rows (``file_name, line_no, line, received_at``) land in a
+folder; all lines of a landed file share ``received_at`` and landed files
+arrive in ``received_at`` order. Each data line is joined to its file's header
+line by a stream-stream join on (file name, arrival time). A watermark on the
+arrival time evicts a file's join state once later files have arrived, so
+state stays bounded by the files in flight, and no file is ever held as one
+value: its lines are parsed by as many tasks as the input splits into.
+
+Parsing follows the batch rules (:mod:`sessionrank.sources.landing`). File
+sinks commit through their log, so every line is written once across stops
+and restarts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +24,6 @@ from sessionrank import schema as S
 from sessionrank.operators import cleaning
 from sessionrank.sources import landing as L
 from sessionrank.streaming import feed as FEED
-from sessionrank.streaming.sources import CONTENT
 
 TEXT_COUNTS_SCHEMA = T.StructType(
     [
@@ -27,56 +33,72 @@ TEXT_COUNTS_SCHEMA = T.StructType(
     ]
 )
 
+KEYS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in (S.PLATFORM, S.USER, S.SESSION)])
 
-def _lines_with_facts(files: DataFrame) -> DataFrame:
-    """One row per line with its file's header facts.
+# How far behind the newest arrival time a landed file may still arrive.
+DEFAULT_LATE_TOLERANCE = "0 seconds"
 
-    The facts are computed before the explode, so exploded rows never carry
-    the file's whole text.
-    """
-    first_line = F.substring_index(F.col(CONTENT), "\n", 1)
-    with_facts = files.select(S.FILE_NAME, CONTENT, *L.header_facts(first_line))
-    facts = [c for c in with_facts.columns if c not in (S.FILE_NAME, CONTENT)]
-    body = F.regexp_replace(F.col(CONTENT), r"\n$", "")
-    exploded = with_facts.select(
-        S.FILE_NAME,
-        *facts,
-        F.posexplode(F.split(body, "\n", -1)).alias("_pos", S.LINE),
-    )
-    return exploded.withColumn(S.LINE_NO, (F.col("_pos") + 1).cast("bigint")).drop("_pos")
 
+def parse_lines_stream(lines: DataFrame, late_tolerance: str = DEFAULT_LATE_TOLERANCE) -> DataFrame:
+    """Parsed data lines of a stream of line rows (columns as :func:`~sessionrank.sources.landing.parse_lines`).
 
-def parse_landed_files(files: DataFrame) -> DataFrame:
-    """Parse whole landed files: header facts from each file's first line, then every data line."""
-    return L.parse_with_headers(L.data_lines(_lines_with_facts(files)))
+    Files arriving more than ``late_tolerance`` behind the newest arrival time
+    are dropped by the watermark, so the tolerance must cover the landing's
+    ordering slack.
+    """
+    timed = lines.withColumn("_arrived", F.col(S.RECEIVED_AT).cast("timestamp")).withWatermark("_arrived", late_tolerance)
+    headers = timed.where(F.col(S.LINE_NO) == 1).select(
+        F.col(S.FILE_NAME).alias("_header_file"),
+        F.col("_arrived").alias("_header_arrived"),
+        *L.header_facts(F.col(S.LINE)),
+    )
+    same_file = (F.col(S.FILE_NAME) == F.col("_header_file")) & (F.col("_arrived") == F.col("_header_arrived"))
+    joined = L.data_lines(timed).join(headers, same_file, "inner")
+    return L.parse_with_headers(joined.drop("_header_file", "_header_arrived", "_arrived"))
 
 
-def quarantine_files(files: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def quarantine_lines(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append every rejected line of arriving files, with its reason, to a quarantine table."""
-    rejected = L.rejected(parse_landed_files(files))
+    rejected = L.rejected(parse_lines_stream(lines))
     writer = rejected.writeStream.format("parquet").option("path", table).outputMode("append")
     return FEED.start_query(writer, checkpoint, trigger)
 
 
-def convert_files(files: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def convert_lines(lines: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Convert arriving CSV files into the platform-partitioned store, each file once.
 
     Stores accepted lines (valid or empty time) with clean keys: text keys,
     parsed time; a file delivered under two names is converted twice.
     """
-    parsed = parse_landed_files(files)
+    parsed = parse_lines_stream(lines)
     rows = cleaning.clean(L.accepted(parsed)).select(S.USER, S.SESSION, S.TIME, S.TYPE, S.PLATFORM)
     writer = rows.writeStream.format("parquet").option("path", store).partitionBy(S.PLATFORM).outputMode("append")
     return FEED.start_query(writer, checkpoint, trigger)
 
 
-def running_top_users(files: DataFrame, output: str, checkpoint: str, n: int = 3, trigger: dict | None = None) -> StreamingQuery:
-    """Exact running top ``n`` users per platform over arriving CSV files (text user ids).
+def clean_keys_of_lines(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append the clean (platform, user, session) keys of well-formed arriving lines to a table.
+
+    Times are not checked. The table feeds :func:`running_top_users_of_keys`.
+    """
+    keys = cleaning.clean(L.well_formed(parse_lines_stream(lines)).select(S.PLATFORM, S.USER, S.SESSION))
+    writer = keys.writeStream.format("parquet").option("path", table).outputMode("append")
+    return FEED.start_query(writer, checkpoint, trigger)
+
+
+def read_keys_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keys appended by :func:`clean_keys_of_lines`; only committed files are read."""
+    reader = spark.readStream.schema(KEYS_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(table)
+
+
+def running_top_users_of_keys(keys: DataFrame, output: str, checkpoint: str, n: int = 3, trigger: dict | None = None) -> StreamingQuery:
+    """Exact running top ``n`` users per platform (text user ids) over a stream of clean keys.
 
-    Rows of well-formed lines count whatever their time text; the leaderboard
-    is published after every micro-batch.
+    The leaderboard is published after every micro-batch.
     """
-    rows = L.well_formed(parse_landed_files(files)).select(S.PLATFORM, S.USER, S.SESSION)
-    counts = FEED.distinct_session_counts(rows)
+    counts = FEED.distinct_session_counts(keys)
     handle = FEED.board_publisher(output, n, S.SESSION_COUNT, TEXT_COUNTS_SCHEMA)
     return FEED.start_query(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, trigger)
