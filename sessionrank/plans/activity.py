@@ -11,6 +11,8 @@ named ``activity_log``; tests run them in DuckDB against the job's output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,9 +38,13 @@ def activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_activity(spark, table_path(tables_dir, ACTIVITY_TABLE))
 
 
-def leaderboard(df: DataFrame, n: int = 3) -> DataFrame:
-    """Clean rows -> distinct sessions per (platform, user) -> top ``n`` per platform."""
-    keys = cleaning.drop_unused_columns(df)
+def leaderboard(df: DataFrame, n: int = 3, platforms: Sequence[str] | None = None) -> DataFrame:
+    """Clean rows -> distinct sessions per (platform, user) -> top ``n`` per platform.
+
+    ``platforms`` (matched exactly) keeps only those platforms; the filter
+    reaches the scan.
+    """
+    keys = cleaning.select_platforms(cleaning.drop_unused_columns(df), platforms)
     counts = sessions.session_counts(cleaning.clean(keys))
     return ranking.top_n_per_group(counts, n)
 
@@ -69,7 +75,13 @@ TOP_USERS_PER_PLATFORM_SQL = _top_n_sql(3)
 TOP_50_USERS_PER_PLATFORM_SQL = _top_n_sql(50)
 
 
-def top_users_per_platform(spark: SparkSession, tables_dir: str, n: int = 3, output: str | None = None) -> DataFrame:
+def top_users_per_platform(
+    spark: SparkSession,
+    tables_dir: str,
+    n: int = 3,
+    output: str | None = None,
+    platforms: Sequence[str] | None = None,
+) -> DataFrame:
     """On each platform, the ``n`` users with the most distinct sessions.
 
     Rows with a null key, the ``invalid_session`` session or the ``Unknown``
@@ -77,7 +89,7 @@ def top_users_per_platform(spark: SparkSession, tables_dir: str, n: int = 3, out
     The result is written as one CSV file ordered by platform descending, then
     rank, and read back from that file.
     """
-    top = leaderboard(activity(spark, tables_dir), n)
+    top = leaderboard(activity(spark, tables_dir), n, platforms)
     path = output or run_dir(spark, "top_users_per_platform")
     writers.write_result_csv(top, path, ranking.result_order(top))
     return writers.read_csv(spark, path, LEADERBOARD_SCHEMA)

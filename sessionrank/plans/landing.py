@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import contextlib
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -183,13 +183,21 @@ def _write_board(spark: SparkSession, top: DataFrame, path: str) -> DataFrame:
     return writers.read_csv(spark, path, TEXT_LEADERBOARD_SCHEMA)
 
 
-def top_users_csv(spark: SparkSession, tables_dir: str, n: int = 3, output: str | None = None) -> DataFrame:
+def top_users_csv(
+    spark: SparkSession,
+    tables_dir: str,
+    n: int = 3,
+    output: str | None = None,
+    platforms: Sequence[str] | None = None,
+) -> DataFrame:
     """Top ``n`` users per platform straight from landed CSV lines (times are not checked).
 
     Columns bind by header name; files whose header lacks a required column
-    are skipped. The result is written as one CSV file and read back.
+    are skipped; ``platforms`` optionally keeps only those platforms. The
+    result is written as one CSV file and read back.
     """
-    top = csv_leaderboard(L.well_formed(L.parse_lines(lines(spark, tables_dir))), n)
+    rows = cleaning.select_platforms(L.well_formed(L.parse_lines(lines(spark, tables_dir))), platforms)
+    top = csv_leaderboard(rows, n)
     return _write_board(spark, top, output or run_dir(spark, "top_users_csv"))
 
 

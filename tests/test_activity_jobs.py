@@ -76,3 +76,14 @@ def test_ties_contain_top_rows(spark, data_dir):
 def test_bad_n_rejected(spark, small_dir):
     with pytest.raises(ValueError):
         A.leaderboard(A.activity(spark, small_dir), 0)
+
+
+def test_platform_list_on_activity_and_lines(spark, data_dir, tmp_path):
+    from sessionrank.plans import landing
+
+    full = rows_of(A.top_users_per_platform(spark, data_dir, output=str(tmp_path / "a")))
+    web = rows_of(A.top_users_per_platform(spark, data_dir, output=str(tmp_path / "b"), platforms=["Web"]))
+    assert web == [r for r in full if r[0] == "Web"]
+    lines_full = rows_of(landing.top_users_csv(spark, data_dir, output=str(tmp_path / "c")))
+    lines_ios = rows_of(landing.top_users_csv(spark, data_dir, output=str(tmp_path / "d"), platforms=["iOS"]))
+    assert lines_ios == [r for r in lines_full if r[0] == "iOS"]
