@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest side table (in rows) that is broadcast. Per-file tables hold one
-# row of a few hundred bytes per landed file, so this bound keeps a broadcast
-# under roughly 100 MiB.
-MAX_BROADCAST_ROWS = 300_000
+# row of about 100 bytes per landed file (name, header size, five column
+# positions, a flag), so this bound keeps a broadcast near 128 MiB.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(side: DataFrame, size_probe: DataFrame | None = None, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

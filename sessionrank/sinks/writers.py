@@ -102,23 +102,31 @@ def read_result(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     return spark.read.schema(schema).parquet(path)
 
 
+# Rows per written store file at most, so a task holding much of one
+# platform still writes files of a bounded size (about a GiB of activity rows).
+MAX_RECORDS_PER_FILE = 10_000_000
+
+
 def write_store(
     df: DataFrame,
     path: str,
     partition_column: str = S.PLATFORM,
     overwrite: bool = False,
     summary_metadata: bool = True,
+    max_records_per_file: int = MAX_RECORDS_PER_FILE,
 ) -> None:
     """Write a Parquet store partitioned by one column, Snappy-compressed.
 
-    Each task writes one file per partition value it holds (Spark sorts rows
-    by the value inside the task), so no shuffle is added. With
+    Each task writes files per partition value it holds (Spark sorts rows by
+    the value inside the task), so no shuffle is added. With
     ``summary_metadata`` the ``_metadata`` and ``_common_metadata`` summary
-    files are written as well.
+    files are written as well; writing them reads every footer at commit, so
+    turn it off for stores of very many files.
     """
     writer = (
         df.write.mode(_mode(overwrite))
         .option("compression", "snappy")
+        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(partition_column)
     )
     if summary_metadata:

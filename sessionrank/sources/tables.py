@@ -41,6 +41,12 @@ def read_store(spark: SparkSession, path: str, platforms: Sequence[str] | None =
     return df.withColumn(S.PLATFORM, F.coalesce(F.col(S.PLATFORM), F.lit("")))
 
 
+def read_platform_folder(spark: SparkSession, store_root: str, folder: str) -> DataFrame:
+    """One ``platform=<value>`` folder of a store, with ``platform`` restored from its name."""
+    df = spark.read.option("basePath", store_root).schema(S.STORE_SCHEMA).parquet(folder)
+    return df.withColumn(S.PLATFORM, F.coalesce(F.col(S.PLATFORM), F.lit("")))
+
+
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The delivered feed records as a table."""
     return spark.read.schema(S.FEED_SCHEMA).parquet(path)

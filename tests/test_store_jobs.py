@@ -48,3 +48,13 @@ def test_empty_platform_survives_partitioned_store(spark, small_dir, tmp_path):
     path = str(tmp_path / "empty")
     writers.write_store(rows, path)
     assert {r.platform for r in read_store(spark, path).collect()} <= {""}
+
+
+def test_one_platform_folder_restores_platform(spark, data_dir, tmp_path):
+    from sessionrank.sources.tables import read_platform_folder
+
+    path = str(tmp_path / "store")
+    writers.write_store(P.store(spark, data_dir), path)
+    android = read_platform_folder(spark, path, f"{path}/platform=Android")
+    assert {r.platform for r in android.collect()} == {"Android"}
+    assert rows_of(android) == rows_of(P.store(spark, data_dir, ["Android"]))
