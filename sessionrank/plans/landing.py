@@ -99,6 +99,12 @@ def lenient_ingest_csv(spark: SparkSession, tables_dir: str, report: bool = True
     return lenient_rows(parsed)
 
 
+# Line faults in the order they are checked; a line's first fault and its
+# number travel together as one long, ``line_no * 4 + code``, so the earliest
+# fault per file is a plain ``min`` that hash aggregation handles.
+FAULT_CODES = {L.UNBALANCED_QUOTE: 1, L.FIELD_COUNT: 2, L.BAD_TIMESTAMP: 3}
+
+
 def file_report(lines_df: DataFrame) -> DataFrame:
     """Per file: loaded, rows_loaded, first_bad_line and reason, all-or-nothing per file.
 
@@ -106,24 +112,25 @@ def file_report(lines_df: DataFrame) -> DataFrame:
     timestamp; a file loads if it is usable and has no bad line.
     """
     parsed = L.parse_lines(lines_df)
-    fault = F.col(L.LINE_FAULT)
+    fault_code = F.create_map(*[x for k, v in FAULT_CODES.items() for x in (F.lit(k), F.lit(v))])[F.col(L.LINE_FAULT)]
     per_file = parsed.groupBy(S.FILE_NAME).agg(
         F.count(F.lit(1)).alias("_data_lines"),
-        F.min(F.when(fault.isNotNull(), F.struct(F.col(S.LINE_NO).alias("line_no"), fault.alias("fault")))).alias("_first"),
+        F.min(F.col(S.LINE_NO) * 4 + fault_code).alias("_first"),
     )
     headers = L.file_headers(lines_df).select(S.FILE_NAME, L.USABLE)
     joined = headers.join(per_file, S.FILE_NAME, "full_outer")
     usable = F.coalesce(F.col(L.USABLE), F.lit(False))
-    first_bad = F.col("_first.line_no")
-    loaded = usable & first_bad.isNull()
+    first_bad = F.expr("_first div 4")
+    first_fault = F.create_map(*[x for k, v in FAULT_CODES.items() for x in (F.lit(v), F.lit(k))])[F.col("_first") % 4]
+    loaded = usable & F.col("_first").isNull()
     return joined.select(
         S.FILE_NAME,
         loaded.alias("loaded"),
         F.when(loaded, F.coalesce(F.col("_data_lines"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
-        first_bad.cast("bigint").alias("first_bad_line"),
+        first_bad.alias("first_bad_line"),
         F.when(loaded, F.lit(None).cast("string"))
         .when(~usable, F.lit(L.MISSING_COLUMN))
-        .otherwise(F.col("_first.fault"))
+        .otherwise(first_fault)
         .alias(L.REASON),
     )
 

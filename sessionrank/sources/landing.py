@@ -160,20 +160,24 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def header_report(lines: DataFrame) -> DataFrame:
     """Per file: required columns missing, extra columns, order, data line count, validity.
 
-    One aggregation over all lines (partial counts per task), no join.
+    Data lines are counted with a hash aggregate (partial counts per task) and
+    the per-file counts are joined to the header lines, which are one filter
+    away, so no line is sorted.
     """
-    per_file = lines.groupBy(S.FILE_NAME).agg(
-        F.max(F.when(F.col(S.LINE_NO) == 1, F.col(S.LINE))).alias("_header_line"),
-        F.count_if((F.col(S.LINE_NO) > 1) & (F.length(F.col(S.LINE)) > 0)).cast("bigint").alias("data_lines"),
+    counts = lines.groupBy(S.FILE_NAME).agg(
+        F.count_if((F.col(S.LINE_NO) > 1) & (F.length(F.col(S.LINE)) > 0)).cast("bigint").alias("data_lines")
     )
+    header_lines = lines.where(F.col(S.LINE_NO) == 1).select(S.FILE_NAME, F.col(S.LINE).alias("_header_line"))
+    per_file = counts.join(header_lines, S.FILE_NAME, "left")
     header = F.coalesce(header_names(F.col("_header_line")), F.array().cast("array<string>"))
     required = F.array(*[F.lit(c) for c in REQUIRED])
     present = F.filter(header, lambda x: F.array_contains(required, x))
+    missing = F.filter(required, lambda x: ~F.array_contains(header, x))
     return per_file.select(
         S.FILE_NAME,
-        F.filter(required, lambda x: ~F.array_contains(header, x)).alias("missing_columns"),
+        missing.alias("missing_columns"),
         F.filter(header, lambda x: ~F.array_contains(required, x)).alias("extra_columns"),
         (present == F.filter(required, lambda x: F.array_contains(present, x))).alias("standard_order"),
         "data_lines",
-        (F.size(F.filter(required, lambda x: ~F.array_contains(header, x))) == 0).alias("valid"),
+        (F.size(missing) == 0).alias("valid"),
     )
