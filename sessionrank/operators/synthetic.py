@@ -28,15 +28,18 @@ def inject_dirty_values(
     seed: int = 42,
     rate: float = DIRTY_RATE,
     columns: tuple[str, ...] = S.ACTIVITY_COLUMNS,
+    row_identity: tuple[str, ...] = (),
 ) -> DataFrame:
     """Replace values with sentinels, independently per column at ``rate`` each.
 
     session -> ``invalid_session``, platform -> ``Unknown``, time -> null and
     type -> ``unknown_activity``; the user id is never changed. Each draw is a
-    hash of the seed, a per-column tag and the row's values, so the result does
-    not depend on partitioning; identical input rows get identical output.
+    hash of the seed, a per-column tag, the row's values and the optional
+    ``row_identity`` columns (for example a file name and row index), so the
+    result does not depend on partitioning. Without a row identity, identical
+    input rows get identical output. Only ``columns`` are returned.
     """
-    row = [F.col(c) for c in columns]
+    row = [F.col(c) for c in (*columns, *row_identity)]
 
     def replaced(tag: str) -> Column:
         return uniform_draw(seed, tag, *row) < F.lit(rate)

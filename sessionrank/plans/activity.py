@@ -269,8 +269,16 @@ def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inject_dirty_values(spark: SparkSession, tables_dir: str, seed: int = 42, rate: float = synthetic.DIRTY_RATE) -> DataFrame:
-    """Stand-in dirty data: clean activity rows with sentinels set at ``rate`` per column."""
-    return synthetic.inject_dirty_values(cleaning.clean(activity(spark, tables_dir)), seed, rate)
+    """Stand-in dirty data: clean activity rows with sentinels set at ``rate`` per column.
+
+    Each row's draws also hash its file name and row index in the table, so
+    repeated rows are dirtied independently while the output stays the same
+    on any cluster layout.
+    """
+    rows = activity(spark, tables_dir).select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+    return synthetic.inject_dirty_values(cleaning.clean(rows), seed, rate, row_identity=("_file", "_row"))
 
 
 def approx_sessions_per_platform_user(spark: SparkSession, tables_dir: str) -> DataFrame:
