@@ -29,6 +29,8 @@ SESSION_DEFAULTS = {
     ),
     # Commits write a changelog instead of a full RocksDB checkpoint each trigger.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # All state stores of an executor share one bounded memory budget; the rest stays on disk.
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
 }
 
 
