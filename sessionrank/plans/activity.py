@@ -15,7 +15,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sessionrank import schema as S
 from sessionrank.operators import cleaning, dedupe, quality, ranking, sessions, synthetic
@@ -25,13 +24,7 @@ from sessionrank.sources.tables import read_activity
 
 ACTIVITY_TABLE = "activity_log"
 
-LEADERBOARD_SCHEMA = T.StructType(
-    [
-        T.StructField(S.PLATFORM, T.StringType()),
-        T.StructField(S.USER, T.LongType()),
-        T.StructField(S.SESSION_COUNT, T.LongType()),
-    ]
-)
+LEADERBOARD_SCHEMA = S.LEADERBOARD_SCHEMA
 
 
 def activity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,3 +89,21 @@ LINES_SCHEMA = T.StructType(
         T.StructField(RECEIVED_AT, T.TimestampNTZType()),
     ]
 )
+
+# Leaderboards and running counts: one row per (platform, user) with its
+# distinct-session count; user ids are integers or, for converted data, text.
+LEADERBOARD_SCHEMA = T.StructType(
+    [
+        T.StructField(PLATFORM, T.StringType()),
+        T.StructField(USER, T.LongType()),
+        T.StructField(SESSION_COUNT, T.LongType()),
+    ]
+)
+
+TEXT_LEADERBOARD_SCHEMA = T.StructType(
+    [
+        T.StructField(PLATFORM, T.StringType()),
+        T.StructField(USER, T.StringType()),
+        T.StructField(SESSION_COUNT, T.LongType()),
+    ]
+)

@@ -25,13 +25,7 @@ from sessionrank.operators import cleaning
 from sessionrank.sources import landing as L
 from sessionrank.streaming import feed as FEED
 
-TEXT_COUNTS_SCHEMA = T.StructType(
-    [
-        T.StructField(S.PLATFORM, T.StringType()),
-        T.StructField(S.USER, T.StringType()),
-        T.StructField(S.SESSION_COUNT, T.LongType()),
-    ]
-)
+TEXT_COUNTS_SCHEMA = S.TEXT_LEADERBOARD_SCHEMA
 
 KEYS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in (S.PLATFORM, S.USER, S.SESSION)])
 
