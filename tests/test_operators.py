@@ -257,3 +257,36 @@ def test_csv_leaderboard_equals_convert_then_store_leaderboard(spark, small_dir,
     assert rows_of(direct) == rows_of(via_store)
     inferred = files.top_users_from_csv(spark, str(tmp_path / "csv"), 3, "infer", output=str(tmp_path / "i"))
     assert rows_of(inferred) == rows_of(A.leaderboard(A.activity(spark, small_dir), 3))
+
+
+def test_all_dirty_input_gives_empty_leaderboard(spark):
+    # Rows made up for this test, each failing one cleaning rule.
+    rows = [
+        (None, "s1", "iOS", None, "view"), (1, None, "iOS", None, "view"), (1, "s1", None, None, "view"),
+        (1, "invalid_session", "iOS", None, "view"), (1, "s1", "Unknown", None, "view"),
+    ]
+    df = spark.createDataFrame(rows, S.ACTIVITY_SCHEMA)
+    board = A.leaderboard(df, 3)
+    assert board.collect() == [] and board.columns == ["platform", "user_id", "session_count"]
+    report = {r.rule: r.row_count for r in A.quality.cleaning_report(df).collect()}
+    assert report["total"] == 5 and report["clean"] == 0
+
+
+def test_n_larger_than_users_keeps_everyone(spark, small_dir):
+    counts = A.sessions_per_platform_user(spark, small_dir)
+    assert rows_of(A.leaderboard(A.activity(spark, small_dir), 10_000)) == rows_of(counts)
+
+
+def test_header_only_file(spark):
+    from sessionrank.plans import landing as PL
+
+    # A landed file made up for this test that holds only its header.
+    lines = spark.createDataFrame(
+        [("empty.csv", 1, "user_id,session_id,platform,activity_time,activity_type", dt.datetime(2025, 1, 1))],
+        S.LINES_SCHEMA,
+    )
+    report = PL.file_report(lines).collect()
+    assert [tuple(r) for r in report] == [("empty.csv", True, 0, None, None)]
+    headers = L.header_report(lines).collect()
+    assert headers[0].data_lines == 0 and headers[0].valid
+    assert L.parse_lines(lines).collect() == []
