@@ -68,7 +68,7 @@ def _top_users(spark, args) -> None:
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     if args.command == "top-users":
         _top_users(spark, args)
     elif args.command == "convert":

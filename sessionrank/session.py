@@ -35,7 +35,7 @@ SESSION_DEFAULTS = {
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = None,
     shuffle_partitions: int = 8,
     app_name: str = "sessionrank",
     driver_memory: str = "8g",
@@ -43,10 +43,13 @@ def build_session(
 ) -> SparkSession:
     """Create (or return) a session configured with :data:`SESSION_DEFAULTS`.
 
-    ``driver_memory`` applies when this call starts the JVM, as it does for a
-    local session, whose executors share the driver's heap.
+    ``master`` is set only when given, so a master chosen by ``spark-submit``
+    is kept. ``driver_memory`` applies when this call starts the JVM, as it
+    does for a local session, whose executors share the driver's heap.
     """
-    builder = SparkSession.builder.master(master).appName(app_name)
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     settings = dict(SESSION_DEFAULTS)
     settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings["spark.driver.memory"] = driver_memory
