@@ -87,3 +87,20 @@ def test_platform_list_on_activity_and_lines(spark, data_dir, tmp_path):
     lines_full = rows_of(landing.top_users_csv(spark, data_dir, output=str(tmp_path / "c")))
     lines_ios = rows_of(landing.top_users_csv(spark, data_dir, output=str(tmp_path / "d"), platforms=["iOS"]))
     assert lines_ios == [r for r in lines_full if r[0] == "iOS"]
+
+
+def test_inject_dirty_values_job(spark):
+    from conftest import tables_dir
+
+    folder = tables_dir("sf0.01")
+    out = A.inject_dirty_values(spark, folder)
+    clean = A.cleaning.clean(A.activity(spark, folder))
+    assert out.count() == clean.count() >= 10_000
+    got = out.selectExpr(
+        "avg(CAST(session_id = 'invalid_session' AS INT)) AS s",
+        "avg(CAST(platform = 'Unknown' AS INT)) AS p",
+    ).first()
+    assert abs(got.s - 0.10) < 0.01 and abs(got.p - 0.10) < 0.01
+    again = A.inject_dirty_values(spark, folder)
+    assert out.exceptAll(again).count() == 0 and again.exceptAll(out).count() == 0
+    assert rows_of(out.select("user_id")) == rows_of(clean.select("user_id"))
