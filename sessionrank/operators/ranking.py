@@ -18,6 +18,18 @@ from sessionrank.functions.columns import user_order
 
 RANK = "rank"
 
+# Buckets per group for two-level top N (used when N is above Spark's partial
+# window-limit threshold).
+TOP_N_BUCKETS = 256
+
+
+def _partial_limit_threshold(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+
+
+def _bucketed(df: DataFrame, group: Sequence[str], user: str, buckets: int) -> list[Column]:
+    return [*[F.col(g) for g in group], F.pmod(F.xxhash64(F.col(user)), F.lit(buckets)).alias("_bucket")]
+
 
 def _check_n(n: int) -> None:
     if not isinstance(n, int) or n < 1:
@@ -40,10 +52,21 @@ def top_n_per_group(
     score: str = S.SESSION_COUNT,
     user: str = S.USER,
     keep_rank: bool = False,
+    buckets: int = TOP_N_BUCKETS,
 ) -> DataFrame:
-    """At most ``n`` rows per group: highest score first, ties by user."""
+    """At most ``n`` rows per group: highest score first, ties by user.
+
+    For ``n`` up to Spark's window-limit threshold, each task pre-limits its
+    rows before the shuffle by group. Above it, the best ``n`` are first taken
+    within (group, user-hash bucket) in parallel and then among those, so no
+    task ever ranks a whole large group; the result is the same.
+    """
     _check_n(n)
-    window = Window.partitionBy(*group).orderBy(*leaderboard_order(df, score, user))
+    order = leaderboard_order(df, score, user)
+    if n > _partial_limit_threshold(df):
+        inner = Window.partitionBy(*_bucketed(df, group, user, buckets)).orderBy(*order)
+        df = df.withColumn(RANK, F.row_number().over(inner)).where(F.col(RANK) <= n).drop(RANK)
+    window = Window.partitionBy(*group).orderBy(*order)
     ranked = df.withColumn(RANK, F.row_number().over(window)).where(F.col(RANK) <= n)
     return ranked if keep_rank else ranked.drop(RANK)
 
@@ -53,12 +76,19 @@ def top_n_with_ties(
     n: int,
     group: Sequence[str] = (S.PLATFORM,),
     score: str = S.SESSION_COUNT,
+    user: str = S.USER,
+    buckets: int = TOP_N_BUCKETS,
 ) -> DataFrame:
     """Every row whose score has fewer than ``n`` strictly higher scores in its group.
 
     ``rank`` is one plus that number, so tied rows share a rank and ranks skip.
+    Large ``n`` is ranked in two levels as in :func:`top_n_per_group`: a row
+    kept overall is kept in its bucket, and so is every row ahead of it.
     """
     _check_n(n)
+    if n > _partial_limit_threshold(df):
+        inner = Window.partitionBy(*_bucketed(df, group, user, buckets)).orderBy(F.col(score).desc())
+        df = df.withColumn(RANK, F.rank().over(inner)).where(F.col(RANK) <= n).drop(RANK)
     window = Window.partitionBy(*group).orderBy(F.col(score).desc())
     return df.withColumn(RANK, F.rank().over(window).cast("bigint")).where(F.col(RANK) <= n)
 

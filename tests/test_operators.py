@@ -290,3 +290,15 @@ def test_header_only_file(spark):
     headers = L.header_report(lines).collect()
     assert headers[0].data_lines == 0 and headers[0].valid
     assert L.parse_lines(lines).collect() == []
+
+
+def test_two_level_top_n_matches_single_level(spark, data_dir):
+    counts = A.sessions_per_platform_user(spark, data_dir)
+    expected = {n: (rows_of(ranking.top_n_per_group(counts, n)), rows_of(ranking.top_n_with_ties(counts, n))) for n in (3, 40)}
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "2")
+    try:
+        for n, (top, ties) in expected.items():
+            assert rows_of(ranking.top_n_per_group(counts, n, buckets=7)) == top
+            assert rows_of(ranking.top_n_with_ties(counts, n, buckets=7)) == ties
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
