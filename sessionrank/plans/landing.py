@@ -165,17 +165,49 @@ def load_file_fail_fast(spark: SparkSession, lines_df: DataFrame, file_name: str
     return lenient_rows(L.parse_lines(one))
 
 
+OUTCOME = "outcome"
+ACCEPTED = "accepted"
+QUARANTINED = "quarantine"
+
+
+def split_outcomes(parsed: DataFrame) -> DataFrame:
+    """Every data line once, tagged ``accepted`` (typed values) or ``quarantine`` (raw line and reason)."""
+    rejected = F.col(L.REASON).isNotNull()
+    return parsed.select(
+        F.when(rejected, F.lit(QUARANTINED)).otherwise(F.lit(ACCEPTED)).alias(OUTCOME),
+        S.FILE_NAME,
+        S.LINE_NO,
+        *[F.when(~rejected, F.col(c)).alias(c) for c in (S.USER, S.SESSION, S.PLATFORM, S.TIME, S.TYPE)],
+        F.when(rejected, F.col(S.LINE)).alias(S.LINE),
+        L.REASON,
+    )
+
+
+def read_outcome(spark: SparkSession, path: str, outcome: str) -> DataFrame:
+    """One side of a table written by :func:`quarantine_malformed_lines`."""
+    schema = T.StructType(
+        [
+            *S.TEXT_ACTIVITY_SCHEMA.fields,
+            *[QUARANTINE_SCHEMA[c] for c in (S.FILE_NAME, S.LINE_NO, S.LINE, L.REASON)],
+            T.StructField(OUTCOME, T.StringType()),
+        ]
+    )
+    rows = spark.read.schema(schema).parquet(path).where(F.col(OUTCOME) == F.lit(outcome))
+    if outcome == QUARANTINED:
+        return rows.select(*QUARANTINE_SCHEMA.names)
+    return rows.select(*INGEST_COLUMNS)
+
+
 def quarantine_malformed_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Split data lines into accepted records and a quarantine of rejected lines with reasons.
 
-    Both tables are written side by side under ``output``; returns the
-    quarantine rows read back.
+    One pass writes both, side by side, as ``outcome=accepted`` and
+    ``outcome=quarantine`` folders under ``output``; returns the quarantine
+    rows read back.
     """
     path = output or run_dir(spark, "quarantine_malformed_lines")
-    with persisted(L.parse_lines(lines(spark, tables_dir))) as parsed:
-        writers.write_table(lenient_rows(parsed), f"{path}/accepted")
-        writers.write_table(L.rejected(parsed), f"{path}/quarantine")
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{path}/quarantine")
+    split_outcomes(L.parse_lines(lines(spark, tables_dir))).write.partitionBy(OUTCOME).parquet(path)
+    return read_outcome(spark, path, QUARANTINED)
 
 
 def csv_leaderboard(rows: DataFrame, n: int = 3) -> DataFrame:

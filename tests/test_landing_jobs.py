@@ -30,9 +30,10 @@ def test_top_users_csv(spark, data_dir, reference):
     assert rows_of(P.top_users_csv(spark, data_dir)) == expected
 
 
-def test_quarantine_and_lenient_partition_all_data_lines(spark, data_dir, reference):
+def test_quarantine_and_lenient_partition_all_data_lines(spark, data_dir, reference, tmp_path):
     _, parsed = reference
-    quarantine = rows_of(P.quarantine_malformed_lines(spark, data_dir))
+    quarantine = rows_of(P.quarantine_malformed_lines(spark, data_dir, str(tmp_path / "split")))
+    side_by_side = rows_of(P.read_outcome(spark, str(tmp_path / "split"), P.ACCEPTED))
     assert quarantine == sorted(((r["file_name"], r["line_no"], r["line"], r["reason"]) for r in parsed if r["reason"]), key=repr)
     accepted = rows_of(P.lenient_ingest_csv(spark, data_dir, report=False))
     expected = [
@@ -41,6 +42,7 @@ def test_quarantine_and_lenient_partition_all_data_lines(spark, data_dir, refere
         if r["reason"] is None
     ]
     assert accepted == sorted(expected, key=repr)
+    assert side_by_side == accepted
     assert len(accepted) + len(quarantine) == len(parsed)
 
 
