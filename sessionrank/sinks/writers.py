@@ -68,10 +68,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def write_result_csv(df: DataFrame, path: str, order: Sequence[Column], overwrite: bool = False) -> None:
     """Write a small result as one ordered CSV file with a header.
 
-    The result is brought into one task, which suits leaderboards (at most N
-    rows per platform); it is not meant for full tables.
+    The result's last stage runs as one task (no extra shuffle), which suits
+    leaderboards (at most N rows per platform); it is not meant for full tables.
     """
-    write_csv(df.repartition(1).sortWithinPartitions(*order), path, overwrite)
+    write_csv(df.coalesce(1).sortWithinPartitions(*order), path, overwrite)
 
 
 def write_result(
@@ -87,7 +87,7 @@ def write_result(
     if fmt == "csv":
         write_result_csv(df, path, order or [], overwrite)
     else:
-        out = df.repartition(1)
+        out = df.coalesce(1)
         if order:
             out = out.sortWithinPartitions(*order)
         out.write.mode(_mode(overwrite)).parquet(path)
