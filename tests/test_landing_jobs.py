@@ -4,7 +4,7 @@ import datetime as dt
 from collections import defaultdict
 
 import duckdb
-import landing_reference as R
+import landing_bruteforce as R
 import pytest
 from conftest import rows_of
 
@@ -14,7 +14,7 @@ from sessionrank.sources import landing as L
 
 
 @pytest.fixture(scope="module")
-def reference(data_dir):
+def bruteforce(data_dir):
     raw = duckdb.sql(f"SELECT file_name, line_no, line FROM '{data_dir}/activity_lines.parquet'").fetchall()
     return R.read(raw)
 
@@ -23,15 +23,15 @@ def _vals(r, *cols):
     return tuple(r["values"][c] for c in cols)
 
 
-def test_top_users_csv(spark, data_dir, reference):
-    _, parsed = reference
+def test_top_users_csv(spark, data_dir, bruteforce):
+    _, parsed = bruteforce
     rows = [r for r in parsed if r["reason"] in (None, "bad_timestamp") and R.is_clean(r["values"])]
     expected = R.leaderboard(_vals(r, "platform", "user_id", "session_id") for r in rows)
     assert rows_of(P.top_users_csv(spark, data_dir)) == expected
 
 
-def test_quarantine_and_lenient_partition_all_data_lines(spark, data_dir, reference, tmp_path):
-    _, parsed = reference
+def test_quarantine_and_lenient_partition_all_data_lines(spark, data_dir, bruteforce, tmp_path):
+    _, parsed = bruteforce
     quarantine = rows_of(P.quarantine_malformed_lines(spark, data_dir, str(tmp_path / "split")))
     side_by_side = rows_of(P.read_outcome(spark, str(tmp_path / "split"), P.ACCEPTED))
     assert quarantine == sorted(((r["file_name"], r["line_no"], r["line"], r["reason"]) for r in parsed if r["reason"]), key=repr)
@@ -50,8 +50,8 @@ def _converted(parsed):
     return [r for r in parsed if r["reason"] is None and R.is_clean(r["values"])]
 
 
-def test_convert_csv_to_parquet(spark, data_dir, reference, tmp_path):
-    _, parsed = reference
+def test_convert_csv_to_parquet(spark, data_dir, bruteforce, tmp_path):
+    _, parsed = bruteforce
     out = P.convert_csv_to_parquet(spark, data_dir, str(tmp_path / "store"))
     expected = [
         (*_vals(r, "user_id", "session_id"), r["time"], *_vals(r, "activity_type", "platform")) for r in _converted(parsed)
@@ -62,8 +62,8 @@ def test_convert_csv_to_parquet(spark, data_dir, reference, tmp_path):
     assert out.columns == ["user_id", "session_id", "activity_time", "activity_type", "platform"]
 
 
-def test_convert_with_quarantine_and_then_top_users(spark, data_dir, reference, tmp_path):
-    _, parsed = reference
+def test_convert_with_quarantine_and_then_top_users(spark, data_dir, bruteforce, tmp_path):
+    _, parsed = bruteforce
     stored = rows_of(P.convert_csv_with_quarantine(spark, data_dir, str(tmp_path / "q")))
     assert len(stored) == len(_converted(parsed))
     quarantined = spark.read.parquet(str(tmp_path / "q" / "quarantine")).count()
@@ -72,8 +72,8 @@ def test_convert_with_quarantine_and_then_top_users(spark, data_dir, reference,
     assert top == R.leaderboard(_vals(r, "platform", "user_id", "session_id") for r in _converted(parsed))
 
 
-def test_land_raw(spark, data_dir, reference):
-    _, parsed = reference
+def test_land_raw(spark, data_dir, bruteforce):
+    _, parsed = bruteforce
     expected = [
         _vals(r, "user_id", "session_id", "activity_time", "activity_type", "platform")
         for r in parsed
@@ -82,8 +82,8 @@ def test_land_raw(spark, data_dir, reference):
     assert rows_of(P.land_csv_to_parquet_raw(spark, data_dir)) == sorted(expected, key=repr)
 
 
-def test_fail_fast_report(spark, data_dir, reference):
-    files, parsed = reference
+def test_fail_fast_report(spark, data_dir, bruteforce):
+    files, parsed = bruteforce
     first, count = {}, defaultdict(int)
     for r in parsed:
         count[r["file_name"]] += 1
@@ -98,8 +98,8 @@ def test_fail_fast_report(spark, data_dir, reference):
     assert rows_of(P.fail_fast_ingest_csv(spark, data_dir)) == sorted(expected, key=repr)
 
 
-def test_normalized_quarantined_leaderboard(spark, data_dir, reference):
-    _, parsed = reference
+def test_normalized_quarantined_leaderboard(spark, data_dir, bruteforce):
+    _, parsed = bruteforce
     canonical = {"ios": "iOS", "android": "Android", "web": "Web", "unknown": "Unknown"}
 
     def normalize(p):

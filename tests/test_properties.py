@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-import landing_reference as R
+import landing_bruteforce as R
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -35,7 +35,7 @@ SLOW = settings(max_examples=6, deadline=None, suppress_health_check=[HealthChec
 
 @SLOW
 @given(st.lists(csv_line(), min_size=1, max_size=60))
-def test_line_parse_matches_reference(spark, lines):
+def test_line_parse_matches_bruteforce(spark, lines):
     rows = [("f.csv", 1, HEADER)] + [("f.csv", i + 2, line) for i, line in enumerate(lines)]
     _, expected = R.read(rows)
     frame = spark.createDataFrame([(*r, dt.datetime(2025, 1, 1)) for r in rows], S.LINES_SCHEMA)
