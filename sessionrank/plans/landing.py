@@ -99,6 +99,16 @@ def lenient_ingest_csv(spark: SparkSession, tables_dir: str, report: bool = True
     return lenient_rows(parsed)
 
 
+FILE_REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField(S.FILE_NAME, T.StringType()),
+        T.StructField("loaded", T.BooleanType()),
+        T.StructField("rows_loaded", T.LongType()),
+        T.StructField("first_bad_line", T.LongType()),
+        T.StructField(L.REASON, T.StringType()),
+    ]
+)
+
 # Line faults in the order they are checked; a line's first fault and its
 # number travel together as one long, ``line_no * 4 + code``, so the earliest
 # fault per file is a plain ``min`` that hash aggregation handles.
@@ -145,7 +155,7 @@ def fail_fast_ingest_csv(spark: SparkSession, tables_dir: str, output: str | Non
     path = output or run_dir(spark, "fail_fast_ingest_csv")
     report_path = f"{path}/report"
     writers.write_table(file_report(source), report_path)
-    report = spark.read.parquet(report_path)
+    report = spark.read.schema(FILE_REPORT_SCHEMA).parquet(report_path)
     loaded = report.where(F.col("loaded")).select(S.FILE_NAME)
     rows = lenient_rows(L.parse_lines(source)).join(broadcast_if_small(loaded), S.FILE_NAME, "left_semi")
     writers.write_table(rows, f"{path}/rows")
