@@ -51,14 +51,26 @@ def parse_lines_stream(lines: DataFrame, late_tolerance: str = DEFAULT_LATE_TOLE
     return L.parse_with_headers(joined.drop("_header_file", "_header_arrived", "_arrived"))
 
 
-def quarantine_lines(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def quarantine_lines(
+    lines: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Append every rejected line of arriving files, with its reason, to a quarantine table."""
     rejected = L.rejected(parse_lines_stream(lines))
     writer = rejected.writeStream.format("parquet").option("path", table).outputMode("append")
-    return FEED.start_query(writer, checkpoint, trigger)
+    return FEED.start_query(writer, checkpoint, trigger, state_partitions=state_partitions)
 
 
-def convert_lines(lines: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def convert_lines(
+    lines: DataFrame,
+    store: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Convert arriving CSV files into the platform-partitioned store, each file once.
 
     Stores accepted lines (valid or empty time) with clean keys: text keys,
@@ -67,17 +79,23 @@ def convert_lines(lines: DataFrame, store: str, checkpoint: str, trigger: dict |
     parsed = parse_lines_stream(lines)
     rows = cleaning.clean(L.accepted(parsed)).select(S.USER, S.SESSION, S.TIME, S.TYPE, S.PLATFORM)
     writer = rows.writeStream.format("parquet").option("path", store).partitionBy(S.PLATFORM).outputMode("append")
-    return FEED.start_query(writer, checkpoint, trigger)
+    return FEED.start_query(writer, checkpoint, trigger, state_partitions=state_partitions)
 
 
-def clean_keys_of_lines(lines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def clean_keys_of_lines(
+    lines: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Append the clean (platform, user, session) keys of well-formed arriving lines to a table.
 
     Times are not checked. The table feeds :func:`running_top_users_of_keys`.
     """
     keys = cleaning.clean(L.well_formed(parse_lines_stream(lines)).select(S.PLATFORM, S.USER, S.SESSION))
     writer = keys.writeStream.format("parquet").option("path", table).outputMode("append")
-    return FEED.start_query(writer, checkpoint, trigger)
+    return FEED.start_query(writer, checkpoint, trigger, state_partitions=state_partitions)
 
 
 def read_keys_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -88,11 +106,23 @@ def read_keys_stream(spark: SparkSession, table: str, max_files_per_trigger: int
     return reader.parquet(table)
 
 
-def running_top_users_of_keys(keys: DataFrame, output: str, checkpoint: str, n: int = 3, trigger: dict | None = None) -> StreamingQuery:
+def running_top_users_of_keys(
+    keys: DataFrame,
+    output: str,
+    checkpoint: str,
+    n: int = 3,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
     """Exact running top ``n`` users per platform (text user ids) over a stream of clean keys.
 
     The leaderboard is published after every micro-batch.
     """
     counts = FEED.distinct_session_counts(keys)
     handle = FEED.board_publisher(output, n, S.SESSION_COUNT, TEXT_COUNTS_SCHEMA)
-    return FEED.start_query(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint, trigger)
+    return FEED.start_query(
+        counts.writeStream.outputMode("update").foreachBatch(handle),
+        checkpoint,
+        trigger,
+        state_partitions=state_partitions,
+    )
