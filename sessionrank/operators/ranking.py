@@ -27,7 +27,7 @@ def _partial_limit_threshold(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
 
 
-def _bucketed(df: DataFrame, group: Sequence[str], user: str, buckets: int) -> list[Column]:
+def _bucketed(group: Sequence[str], user: str, buckets: int) -> list[Column]:
     return [*[F.col(g) for g in group], F.pmod(F.xxhash64(F.col(user)), F.lit(buckets)).alias("_bucket")]
 
 
@@ -64,7 +64,7 @@ def top_n_per_group(
     _check_n(n)
     order = leaderboard_order(df, score, user)
     if n > _partial_limit_threshold(df):
-        inner = Window.partitionBy(*_bucketed(df, group, user, buckets)).orderBy(*order)
+        inner = Window.partitionBy(*_bucketed(group, user, buckets)).orderBy(*order)
         df = df.withColumn(RANK, F.row_number().over(inner)).where(F.col(RANK) <= n).drop(RANK)
     window = Window.partitionBy(*group).orderBy(*order)
     ranked = df.withColumn(RANK, F.row_number().over(window)).where(F.col(RANK) <= n)
@@ -87,7 +87,7 @@ def top_n_with_ties(
     """
     _check_n(n)
     if n > _partial_limit_threshold(df):
-        inner = Window.partitionBy(*_bucketed(df, group, user, buckets)).orderBy(F.col(score).desc())
+        inner = Window.partitionBy(*_bucketed(group, user, buckets)).orderBy(F.col(score).desc())
         df = df.withColumn(RANK, F.rank().over(inner)).where(F.col(RANK) <= n).drop(RANK)
     window = Window.partitionBy(*group).orderBy(F.col(score).desc())
     return df.withColumn(RANK, F.rank().over(window).cast("bigint")).where(F.col(RANK) <= n)
