@@ -21,3 +21,18 @@ def test_generate_convert_rank(spark, tmp_path):
     main(["top-users", "--input", str(tmp_path / "store"), "--source", "store", "--n", "2",
           "--platform", "iOS", "--output", str(tmp_path / "ios")])
     assert _rows(tmp_path / "ios")[1:] == [r for r in direct[1:] if r[0] == "iOS"]
+
+
+def test_top_users_from_table_and_lines(spark, small_dir, tmp_path):
+    from sessionrank.plans import activity, landing
+
+    main(["top-users", "--input", f"{small_dir}/activity_log.parquet", "--source", "activity",
+          "--output", str(tmp_path / "a")])
+    table = {tuple(r) for r in _rows(tmp_path / "a")[1:]}
+    expected = {(r.platform, str(r.user_id), str(r.session_count)) for r in activity.leaderboard(activity.activity(spark, small_dir)).collect()}
+    assert table == expected
+    main(["top-users", "--input", f"{small_dir}/activity_lines.parquet", "--source", "lines",
+          "--output", str(tmp_path / "l")])
+    lines = {tuple(r) for r in _rows(tmp_path / "l")[1:]}
+    expected_lines = {(r.platform, r.user_id, str(r.session_count)) for r in landing.top_users_csv(spark, small_dir, output=str(tmp_path / "x")).collect()}
+    assert lines == expected_lines
