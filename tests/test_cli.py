@@ -36,3 +36,14 @@ def test_top_users_from_table_and_lines(spark, small_dir, tmp_path):
     lines = {tuple(r) for r in _rows(tmp_path / "l")[1:]}
     expected_lines = {(r.platform, r.user_id, str(r.session_count)) for r in landing.top_users_csv(spark, small_dir, output=str(tmp_path / "x")).collect()}
     assert lines == expected_lines
+
+
+def test_convert_line_table(spark, small_dir, tmp_path):
+    from sessionrank.plans import landing
+    from sessionrank.sources.tables import read_store
+
+    main(["convert", "--input", f"{small_dir}/activity_lines.parquet", "--source", "lines",
+          "--output", str(tmp_path / "store")])
+    stored = sorted(map(tuple, read_store(spark, str(tmp_path / "store")).collect()), key=repr)
+    expected = landing.convert_csv_to_parquet(spark, small_dir, str(tmp_path / "expected")).collect()
+    assert stored == sorted(map(tuple, expected), key=repr)
