@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionrank import schema as S
+from sessionrank.functions.columns import is_clean
 from sessionrank.operators import cleaning, ranking, sessions
 from sessionrank.operators.joins import broadcast_if_small
 from sessionrank.plans.store import TEXT_LEADERBOARD_SCHEMA, store_leaderboard
@@ -330,17 +331,41 @@ def land_csv_to_parquet_raw(spark: SparkSession, tables_dir: str, output: str |
     return stored.withColumn(S.PLATFORM, F.coalesce(F.col(S.PLATFORM), F.lit("")))
 
 
+STORE_OUTCOME = "store"
+
+
 def convert_csv_with_quarantine(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Convert to the partitioned store and write every rejected line, with its reason, to quarantine.
 
-    Lines failing only the key tests are dropped without quarantine. Returns
-    the stored rows read back; the quarantine is at ``<output>/quarantine``.
+    One pass writes both: ``<output>/outcome=store`` is the store, partitioned
+    by platform, and ``<output>/outcome=quarantine`` holds rejected lines (read
+    them with :func:`read_quarantine`). Lines failing only the key tests are
+    dropped without quarantine. Returns the stored rows read back.
     """
     path = output or run_dir(spark, "convert_csv_with_quarantine")
-    with persisted(L.parse_lines(lines(spark, tables_dir))) as parsed:
-        writers.write_store(converted_rows(parsed), f"{path}/store")
-        writers.write_table(L.rejected(parsed), f"{path}/quarantine")
-    return read_store(spark, f"{path}/store")
+    parsed = L.parse_lines(lines(spark, tables_dir))
+    rejected = F.col(L.REASON).isNotNull()
+    kept = parsed.where(rejected | is_clean())
+    both = kept.select(
+        F.when(rejected, F.lit(QUARANTINED)).otherwise(F.lit(STORE_OUTCOME)).alias(OUTCOME),
+        *[F.when(~rejected, F.col(c)).alias(c) for c in (S.USER, S.SESSION, S.TIME, S.TYPE)],
+        *[F.when(rejected, F.col(c)).alias(c) for c in (S.FILE_NAME, S.LINE_NO, S.LINE, L.REASON)],
+        F.when(~rejected, F.col(S.PLATFORM)).alias(S.PLATFORM),
+    )
+    (
+        both.write.option("compression", "snappy")
+        .option("maxRecordsPerFile", writers.MAX_RECORDS_PER_FILE)
+        .partitionBy(OUTCOME, S.PLATFORM)
+        .parquet(path)
+    )
+    return read_store(spark, f"{path}/{OUTCOME}={STORE_OUTCOME}")
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine written by :func:`convert_csv_with_quarantine` at ``path``."""
+    schema = T.StructType([*QUARANTINE_SCHEMA.fields, T.StructField(OUTCOME, T.StringType())])
+    rows = spark.read.schema(schema).parquet(path).where(F.col(OUTCOME) == F.lit(QUARANTINED))
+    return rows.select(*QUARANTINE_SCHEMA.names)
 
 
 def convert_then_top_users(spark: SparkSession, tables_dir: str, n: int = 3, output: str | None = None) -> DataFrame:

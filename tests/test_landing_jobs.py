@@ -65,9 +65,12 @@ def test_convert_csv_to_parquet(spark, data_dir, bruteforce, tmp_path):
 def test_convert_with_quarantine_and_then_top_users(spark, data_dir, bruteforce, tmp_path):
     _, parsed = bruteforce
     stored = rows_of(P.convert_csv_with_quarantine(spark, data_dir, str(tmp_path / "q")))
-    assert len(stored) == len(_converted(parsed))
-    quarantined = spark.read.parquet(str(tmp_path / "q" / "quarantine")).count()
-    assert quarantined == sum(1 for r in parsed if r["reason"])
+    expected = [
+        (*_vals(r, "user_id", "session_id"), r["time"], *_vals(r, "activity_type", "platform")) for r in _converted(parsed)
+    ]
+    assert stored == sorted(expected, key=repr)
+    quarantined = rows_of(P.read_quarantine(spark, str(tmp_path / "q")))
+    assert quarantined == sorted(((r["file_name"], r["line_no"], r["line"], r["reason"]) for r in parsed if r["reason"]), key=repr)
     top = rows_of(P.convert_then_top_users(spark, data_dir))
     assert top == R.leaderboard(_vals(r, "platform", "user_id", "session_id") for r in _converted(parsed))
 
