@@ -7,11 +7,9 @@ ids tie-break by their integer reading, then code-point order.
 
 from __future__ import annotations
 
-import contextlib
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,19 +52,6 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lines(spark, table_path(tables_dir, LINES_TABLE))
 
 
-@contextlib.contextmanager
-def persisted(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame that feeds several outputs, spilling to disk if needed.
-
-    Lost blocks are recomputed from the frame's lineage.
-    """
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def validate_csv_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landed file: missing required columns, extra columns, column order, data lines, validity."""
     return L.header_report(lines(spark, tables_dir))
@@ -383,12 +368,12 @@ def convert_then_top_users(spark: SparkSession, tables_dir: str, n: int = 3, out
 def top_users_csv_quarantined(spark: SparkSession, tables_dir: str, n: int = 3, output: str | None = None) -> DataFrame:
     """Robust leaderboard from CSV: lenient parse, platform normalization, cleaning, quarantine.
 
-    Rejected lines go to ``<output>/quarantine`` with their reasons; the
-    leaderboard is written as one CSV file and read back.
+    One pass writes every data line to ``<output>/lines``, accepted and
+    quarantined side by side (see :func:`read_outcome`); the leaderboard is
+    then built from the accepted side, written as one CSV file and read back.
     """
     path = output or run_dir(spark, "top_users_csv_quarantined")
-    with persisted(L.parse_lines(lines(spark, tables_dir))) as parsed:
-        writers.write_table(L.rejected(parsed), f"{path}/quarantine")
-        rows = cleaning.normalize_platform(L.accepted(parsed).select(S.PLATFORM, S.USER, S.SESSION))
-        top = csv_leaderboard(rows, n)
-        return _write_board(spark, top, f"{path}/result")
+    split_outcomes(L.parse_lines(lines(spark, tables_dir))).write.partitionBy(OUTCOME).parquet(f"{path}/lines")
+    accepted = read_outcome(spark, f"{path}/lines", ACCEPTED).select(S.PLATFORM, S.USER, S.SESSION)
+    top = csv_leaderboard(cleaning.normalize_platform(accepted), n)
+    return _write_board(spark, top, f"{path}/result")
