@@ -177,3 +177,11 @@ def test_header_report(spark, handmade):
     assert report["short.csv"].missing_columns == ["activity_type"] and not report["short.csv"].valid
     with pytest.raises(P.MalformedInputError, match="short.csv lacks activity_type"):
         P.require_valid_headers(L.header_report(handmade))
+
+
+def test_every_line_stored_quarantined_or_dropped_by_keys(spark, data_dir, bruteforce, tmp_path):
+    _, parsed = bruteforce
+    stored = P.convert_csv_with_quarantine(spark, data_dir, str(tmp_path / "q")).count()
+    quarantined = P.read_quarantine(spark, str(tmp_path / "q")).count()
+    dropped_by_keys = sum(1 for r in parsed if r["reason"] is None and not R.is_clean(r["values"]))
+    assert stored + quarantined + dropped_by_keys == len(parsed)
