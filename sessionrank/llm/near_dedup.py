@@ -114,7 +114,7 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in words.slices(batch):
-            found = words.find_words(part.column(1), folded=True)
+            found = words.find_words(part.column(1), "folded")
             text, shingle, count = shingle_bags(found)
             rows = dart_signatures(text, shingle, count, part.num_rows, BANDS * BAND_ROWS)
             bands = np.zeros((part.num_rows, BANDS), np.uint64)
@@ -131,7 +131,7 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bags(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-    text, shingle, count = shingle_bags(words.find_words(column, folded=True))
+    text, shingle, count = shingle_bags(words.find_words(column, "folded"))
     cut = np.searchsorted(text, np.arange(len(column) + 1))
     return [(shingle[i:j], count[i:j]) for i, j in zip(cut[:-1], cut[1:], strict=True)]
 

@@ -59,22 +59,21 @@ class _Powers:
 _BYTES, _WORDS = _Powers(_BYTE_BASE), _Powers(_WORD_BASE)
 
 
-def _byte_codes(folded: bool) -> np.ndarray:
-    """A number for each byte value; 0 for bytes outside words.
-
-    Plain words are runs without ASCII white space. Folded words ignore ASCII
-    case and are runs of ASCII letters, digits and non-ASCII characters.
-    """
+def _byte_codes(kind: str) -> np.ndarray:
+    """A number for each byte value; 0 for bytes outside words."""
     codes = mix(np.arange(256, dtype=np.uint64), 1) | np.uint64(1)
-    if folded:
+    if kind != "plain":
         codes[65:91] = codes[97:123]
+    if kind == "folded":
         word = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
         codes[~word] = 0
     codes[_SPACES] = 0
     return codes
 
 
-_CODES = {False: _byte_codes(False), True: _byte_codes(True)}
+_CODES = {kind: _byte_codes(kind) for kind in ("plain", "folded", "lexical")}
+_LETTERS = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+_STOPS = np.array([chr(b) in ",.;:!?" for b in range(256)])
 
 
 @dataclass
@@ -113,13 +112,21 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
         at = end
 
 
-def find_words(column: pa.Array, folded: bool = False) -> Words:
-    """Split every text of a column into words and hash them."""
+def find_words(column: pa.Array, kind: str = "plain") -> Words:
+    """Split every text of a column into words and hash them.
+
+    ``plain`` words are runs without ASCII white space. ``folded`` words ignore
+    ASCII case and are runs of ASCII letters, digits and non-ASCII characters.
+    ``lexical`` words are plain ones that ignore ASCII case and end where a
+    stop (one of ``,.;:!?``) follows an ASCII letter; the stop begins the next.
+    """
     data, offsets = text_bytes(column)
-    codes = _CODES[folded][data]
+    codes = _CODES[kind][data]
     inside = codes != 0
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True  # a word never runs from one text into the next
+    if kind == "lexical":
+        first[1:-1] |= _LETTERS[data[:-1]] & _STOPS[data[1:]]
     before = np.zeros(len(data), bool)
     before[1:] = inside[:-1]
     starts = np.flatnonzero(inside & ~(before & ~first[:-1]))
@@ -151,3 +158,12 @@ def spans(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
     total = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * up[:-1], out=total[1:])
     return mix((total[starts + lengths] - total[starts]) * down[starts])
+
+
+def byte_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash for each run of bytes, white space included."""
+    codes = mix(np.arange(256, dtype=np.uint64), 2) | np.uint64(1)
+    up, down = _BYTES.to(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(codes[data] * up[:-1], out=total[1:])
+    return mix((total[ends] - total[starts]) * down[starts])
