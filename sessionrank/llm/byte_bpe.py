@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionrank.llm import tables, tokens, words
+from sessionrank.llm import tables, tokens, travelling, words
+from sessionrank.llm.travelling import compressed, decompressed
 
 # The pattern of the public byte-level vocabularies: contractions, then letters,
 # digits or signs with one leading space, then white space.
@@ -73,36 +74,11 @@ class _Segments:
         self.distinct, self.first, self.place = np.unique(hashes, return_index=True, return_inverse=True)
 
 
-def _blob(values: np.ndarray | bytes) -> bytes:
-    return pa.compress(values if isinstance(values, bytes) else values.tobytes(), codec="zstd", asbytes=True)
-
-
-def _plain(blob: bytes, size: int) -> bytes:
-    return pa.decompress(blob, decompressed_size=size, codec="zstd", asbytes=True)
-
-
-def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as compressed bytes, which is how they travel."""
-    for batch in batches:
-        for part in words.slices(batch):
-            data, offsets = words.text_bytes(part.column("text"))
-            packed = [_blob(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("block"), pa.array(np.diff(offsets)), pa.array(packed, pa.binary())],
-                names=["doc_id", "block", "size", "packed"],
-            )
-
-
-def _texts(block: pa.Table) -> pa.Array:
-    texts = [_plain(*x) for x in zip(block["packed"].to_pylist(), block["size"].to_pylist(), strict=True)]
-    return pa.array(texts, pa.large_binary()).cast(pa.large_string())
-
-
 def _distinct_words(parts: int) -> Callable[[pa.Table], pa.Table]:
     """A block's distinct words, in hash order, cut into ``parts`` ranges of the hash."""
 
     def rows(block: pa.Table) -> pa.Table:
-        segments = _Segments(_texts(block.sort_by("doc_id")))
+        segments = _Segments(travelling.texts(block.sort_by("doc_id")))
         size = (segments.ends - segments.starts)[segments.first].astype(np.uint32)
         at = segments.starts[segments.first]
         cuts = np.searchsorted(_part(segments.distinct, parts), np.arange(parts + 1))
@@ -112,8 +88,8 @@ def _distinct_words(parts: int) -> Callable[[pa.Table], pa.Table]:
                 own = size[low:high].astype(np.int64)
                 places = np.repeat(at[low:high] - np.cumsum(own) + own, own) + np.arange(own.sum())
                 columns["part"].append(part)
-                columns["words"].append(_blob(segments.data[places]))
-                columns["sizes"].append(_blob(size[low:high]))
+                columns["words"].append(compressed(segments.data[places]))
+                columns["sizes"].append(compressed(size[low:high]))
                 columns["size"].append(int(high - low))
         number = block["block"][0].as_py()
         return pa.table(
@@ -143,8 +119,8 @@ def _encode_words(ranks: dict[bytes, int], pattern: str) -> Callable[[Iterator[p
         for batch in batches:
             ids, counts = [], []
             for blob, sizes, size in zip(*(batch.column(c).to_pylist() for c in ("words", "sizes", "size")), strict=True):
-                ends = np.cumsum(np.frombuffer(_plain(sizes, 4 * size), np.uint32), dtype=np.int64).tolist()
-                spelled, start, found = _plain(blob, ends[-1]), 0, []
+                ends = np.cumsum(np.frombuffer(decompressed(sizes, 4 * size), np.uint32), dtype=np.int64).tolist()
+                spelled, start, found = decompressed(blob, ends[-1]), 0, []
                 if len(known) > tokens.REMEMBERED_WORDS:
                     known.clear()
                 for end in ends:
@@ -153,8 +129,8 @@ def _encode_words(ranks: dict[bytes, int], pattern: str) -> Callable[[Iterator[p
                         known[word] = np.array(encoding.encode_ordinary(word.decode()), np.uint32).tobytes()
                     found.append(known[word])
                     start = end
-                ids.append(_blob(b"".join(found)))
-                counts.append(_blob(np.fromiter(map(len, found), np.uint32, len(found)) // 4))
+                ids.append(compressed(b"".join(found)))
+                counts.append(compressed(np.fromiter(map(len, found), np.uint32, len(found)) // 4))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("block"),
@@ -174,10 +150,10 @@ def _reassemble(block: pa.Table, encoded: pa.Table) -> pa.Table:
     block, encoded = block.sort_by("doc_id"), encoded.sort_by("part")
     counts, ids = [np.zeros(0, np.uint32)], [np.zeros(0, np.uint32)]
     for size, own, blob in zip(*(encoded[c].to_pylist() for c in ("size", "counts", "ids")), strict=True):
-        counts.append(np.frombuffer(_plain(own, 4 * size), np.uint32))
-        ids.append(np.frombuffer(_plain(blob, 4 * int(counts[-1].sum())), np.uint32))
+        counts.append(np.frombuffer(decompressed(own, 4 * size), np.uint32))
+        ids.append(np.frombuffer(decompressed(blob, 4 * int(counts[-1].sum())), np.uint32))
     lengths = np.concatenate(counts).astype(np.int64)
-    segments = _Segments(_texts(block))
+    segments = _Segments(travelling.texts(block))
     flat = tokens.gather(np.concatenate(ids), lengths, segments.place).astype(np.int32)
     bounds = np.concatenate([[0], np.cumsum(lengths[segments.place])])[segments.bounds]
     lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))
@@ -198,7 +174,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     blocks = 1 + size // BLOCK_BYTES
     parts = min(blocks, ENCODING_TASKS)
     packed = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).mapInArrow(
-        _compress, "doc_id long, block long, size long, packed binary"
+        travelling.pack, "doc_id long, block long, packed binary, size long"
     )
     packed = packed.repartition(blocks, "block")
     asked = packed.groupBy("block").applyInArrow(

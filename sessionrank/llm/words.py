@@ -167,3 +167,12 @@ def byte_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes[data] * up[:-1], out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts])
+
+
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+
+def beginnings(found: Words, length: int) -> np.ndarray:
+    """A hash for the first ``length`` bytes of each word, ASCII case ignored."""
+    return byte_spans(_LOWER[found.data], found.starts, np.minimum(found.starts + length, found.ends))
