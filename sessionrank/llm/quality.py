@@ -8,6 +8,8 @@ have little else, together with documents that fail simple rules on their own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,32 +70,46 @@ def common_lines(docs: DataFrame, share: float = LINE_SHARE, texts: int = LINE_T
     )
 
 
-def _repeated_words(docs: DataFrame) -> DataFrame:
-    """Add ``n_repeat_words``: words in three-word windows found twice or more in the text.
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once.
+
+    Otherwise the optimizer may copy the value's expression to each place of
+    use when it moves a filter, even into the steps over an array's elements.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _repeated_words(words: Column) -> Column:
+    """Number of words in three-word windows found twice or more.
 
     Each window's hash and position share one number, with as many bits for the
     position as the text needs. In sorted order, equal windows are neighbours.
     """
-    docs = docs.withColumn("low", F.expr("shiftleft(1L, length(bin(size(words)))) - 1"))
 
-    def window(i: Column) -> Column:
-        key = F.xxhash64(*(F.get("words", i + k) for k in range(3)))
-        return key.bitwiseAND(F.bitwise_not("low")).bitwiseOR(i.cast("long"))
+    def windows(words: Column, low: Column) -> Column:
+        def window(i: Column) -> Column:
+            key = F.xxhash64(*(F.get(words, i + k) for k in range(3)))
+            return key.bitwiseAND(F.bitwise_not(low)).bitwiseOR(i.cast("long"))
 
-    none = F.array().cast("array<long>")
-    windows = F.when(F.size("words") >= 3, F.transform(F.sequence(F.lit(0), F.size("words") - 3), window)).otherwise(none)
-    docs = docs.withColumn("windows", F.sort_array(windows))
+        return F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
 
-    def again(value: Column, i: Column) -> Column:
-        same = [F.get("windows", i + k).bitwiseOR(F.col("low")) == value.bitwiseOR(F.col("low")) for k in (-1, 1)]
-        return F.coalesce(same[0], F.lit(False)) | F.coalesce(same[1], F.lit(False))
+    def places(windows: Column, low: Column) -> Column:
+        def again(value: Column, i: Column) -> Column:
+            before, after = (F.get(windows, i + k).bitwiseOR(low) == value.bitwiseOR(low) for k in (-1, 1))
+            return F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))
 
-    places = F.transform(F.filter("windows", again), lambda value: value.bitwiseAND(F.col("low")))
-    docs = docs.withColumn("places", F.sort_array(places))
-    covered = F.transform("places", lambda at, i: F.least(F.lit(3), F.coalesce(F.get("places", i + 1) - at, F.lit(3))))
-    return docs.withColumn("n_repeat_words", F.aggregate(covered, F.lit(0).cast("long"), lambda a, b: a + b)).drop(
-        "low", "windows", "places"
-    )
+        return F.sort_array(F.transform(F.filter(windows, again), lambda value: value.bitwiseAND(low)))
+
+    def covered(places: Column) -> Column:
+        each = F.transform(places, lambda at, i: F.least(F.lit(3), F.coalesce(F.get(places, i + 1) - at, F.lit(3))))
+        return F.aggregate(each, F.lit(0).cast("long"), lambda a, b: a + b)
+
+    def counted(words: Column) -> Column:
+        bits = F.length(F.bin(F.size(words)))
+        low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
+        return _with(low, lambda low: _with(windows(words, low), lambda found: _with(places(found, low), covered)))
+
+    return _with(words, lambda words: F.when(F.size(words) >= 3, counted(words)).otherwise(F.lit(0).cast("long")))
 
 
 def assess(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -111,13 +127,30 @@ def assess(docs: DataFrame, host: str = "source") -> DataFrame:
     that is set or boilerplate took more than 70 % of the words; and
     ``kept_text``, the text without boilerplate lines.
     """
+    return _assessed(docs, host).drop("row")
+
+
+def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
+    """The documents that :func:`assess` keeps, with their own columns and without boilerplate lines.
+
+    ``n_chars``, if there is one, follows the text.
+    """
+    good = _assessed(docs, host).where("kept")
+    changed = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    return good.select(*(changed.get(name, F.col(f"row.`{name}`")).alias(name) for name in docs.columns))
+
+
+def _assessed(docs: DataFrame, host: str) -> DataFrame:
     docs = docs.select(
-        F.col("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")
+        F.struct("*").alias("row"),
+        F.col("doc_id"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
     )
     # Stored first, so that its size is known and decides how it is joined.
     common = tables.stored(common_lines(docs), "common-lines")
     docs = docs.join(common, "host", "left").withColumn("words", _words(F.col("text")))
-    docs = _repeated_words(docs)
+    docs = docs.withColumn("n_repeat_words", _repeated_words(F.col("words")))
 
     def stays(line: Column) -> Column:
         key = _line_key(line)
@@ -128,6 +161,7 @@ def assess(docs: DataFrame, host: str = "source") -> DataFrame:
     docs = docs.withColumn("whole_lines", _lines(F.col("text")))
     n_words = F.size("words").cast("long")
     figures = docs.select(
+        "row",
         "doc_id",
         n_words.alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sessionrank.llm import tables, words
 
@@ -153,13 +154,8 @@ def _cut(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                     keep = np.repeat(np.append(True, ~gone[low:high]), np.diff(starts, prepend=0))
                     texts[i] = found.data[offsets[i] : offsets[i + 1]][keep].tobytes().decode()
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("doc_id"),
-                        pa.array(texts, pa.string()),
-                        pa.array(np.diff(found.bounds)),
-                        pa.array(removed),
-                    ],
-                    names=["doc_id", "text", "n_words", "n_removed"],
+                    [part.column("row"), pa.array(texts, pa.string()), pa.array(np.diff(found.bounds)), pa.array(removed)],
+                    names=["row", "text", "n_words", "n_removed"],
                 )
 
     return rows
@@ -193,23 +189,31 @@ def repeated_marks(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Each document's text without the words of passages that occur more than once.
+    """``docs`` without the words of passages that occur more than once.
 
     Words are runs of characters other than ASCII white space, compared
     unchanged. A word goes if one of the windows of ``window`` words around it
     occurs at any other place, in the same document or another; every
     occurrence goes, the first included. ``docs`` needs ``doc_id`` (unique) and
-    ``text``; null texts are empty. Returns one row per document: ``doc_id``,
-    the kept ``text`` (white space between kept words as it was), ``n_words``
-    and ``n_removed``. Documents shorter than a window stay as they are.
+    ``text``; null texts are empty. All rows and columns stay, with white space
+    between kept words as it was; ``n_chars``, if there is one, follows the
+    text. ``n_words`` and ``n_removed`` are added and replace columns of these
+    names. Documents shorter than a window stay as they are.
     """
-    docs = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    texts_of = (
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    marked = docs.join(repeated_marks(docs, window), "doc_id", "left").select(
-        "doc_id", "text", F.coalesce("repeated", F.array().cast("array<long>")).alias("repeated")
+    others = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
+    whole = docs.select(F.struct(*others).alias("row"), *texts_of)
+    marked = whole.join(repeated_marks(docs.select(*texts_of), window), "doc_id", "left").select(
+        "row", "text", F.coalesce("repeated", F.array().cast("array<long>")).alias("repeated")
     )
-    return marked.mapInArrow(_cut(window), "doc_id long, text string, n_words long, n_removed long")
+    schema = StructType([whole.schema["row"]]).add("text", "string").add("n_words", "long").add("n_removed", "long")
+    cut = marked.mapInArrow(_cut(window), schema)
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    kept = [changed.get(n, F.col(f"row.`{n}`")).alias(n) for n in docs.columns if n not in ("n_words", "n_removed")]
+    return cut.select(*kept, "n_words", "n_removed")
 
 
 def kept_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,6 +221,6 @@ def kept_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ``kept_sha256`` is the SHA-256 of the kept words joined by single spaces.
     """
-    cut = remove_repeated_passages(tables.read(spark, tables_dir, "documents"))
+    cut = remove_repeated_passages(tables.read(spark, tables_dir, "documents").select("doc_id", "text"))
     kept = F.btrim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from sessionrank.llm import tables, words
 
@@ -235,18 +236,21 @@ def train(
     return ToxicityModel(chosen, weights)
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and the ``score`` (0 to 1) of every document's whole text."""
+def with_score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` with a column ``score`` (0 to 1) for each whole ``text``; one of that name is replaced."""
+
+    @F.arrow_udf(DoubleType())
+    def scores(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+        parts = [model.scores(part.column("text")) for part in words.slices(batch)]
+        return pa.array(np.concatenate([np.zeros(0), *parts]))
+
+    return docs.withColumn("score", scores(F.col("text").cast("string")))
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in words.slices(batch):
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(model.scores(part.column("text")))], names=["doc_id", "score"]
-                )
 
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(rows, "doc_id long, score double")
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The documents that score below the threshold, with their own columns."""
+    return with_score(docs.select(F.struct("*").alias("row"), "text"), model).where(F.col("score") < THRESHOLD).select("row.*")
 
 
 def _held_out(doc_id: str = "doc_id") -> Column:
@@ -261,7 +265,7 @@ def trained_on(spark: SparkSession, tables_dir: str) -> ToxicityModel:
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of all ``documents``, with the third whose labels were not used marked ``held_out``."""
-    scored = score(tables.read(spark, tables_dir, "documents"), trained_on(spark, tables_dir))
+    scored = with_score(tables.read(spark, tables_dir, "documents"), trained_on(spark, tables_dir))
     return scored.select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )
