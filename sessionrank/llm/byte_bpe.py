@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from base64 import b64decode
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -30,7 +31,7 @@ from sessionrank.llm.travelling import compressed, decompressed
 # digits or signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 # Tasks that encode words, at most; a block sends one row to each.
 ENCODING_TASKS = 2_000
 
@@ -39,6 +40,9 @@ ENCODING_TASKS = 2_000
 _OTHER_SPACE = "".join(map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
 _MIXED_SPACE = re.compile(f"[ \t-\r][{_OTHER_SPACE}]|[{_OTHER_SPACE}][ \t-\r]")
 
+# First bytes of these characters in UTF-8.
+_SPACE_LEADS = np.isin(np.arange(256), [char.encode()[0] for char in _OTHER_SPACE])
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ids of a ``.tiktoken`` file."""
@@ -65,30 +69,42 @@ class _Segments:
         tail = offsets[1:].copy()  # white space after the last word is one piece
         tail[first] = found.ends[found.bounds[first + 1] - 1]
         cuts = np.unique(np.concatenate([*cuts, tail, offsets[-1:]]))
-        whole = [i for i, text in enumerate(column.to_pylist()) if text and _MIXED_SPACE.search(text)]
-        for i in whole:
-            cuts = cuts[(cuts <= offsets[i]) | (cuts >= offsets[i + 1])]
+        doubtful = np.unique(np.searchsorted(offsets, np.flatnonzero(_SPACE_LEADS[data]), side="right") - 1)
+        for i in doubtful.tolist():
+            if _MIXED_SPACE.search(column[i].as_py()):
+                cuts = cuts[(cuts <= offsets[i]) | (cuts >= offsets[i + 1])]
         self.starts, self.ends = cuts[:-1], cuts[1:]
         self.bounds = np.searchsorted(self.starts, offsets)
-        hashes = words.byte_spans(data, self.starts, self.ends)
-        self.distinct, self.first, self.place = np.unique(hashes, return_index=True, return_inverse=True)
+        self.hashes = words.byte_spans(data, self.starts, self.ends)
+
+
+def _parts(block: pa.Table) -> Iterator[_Segments]:
+    """The segments of a block's texts in order of ``doc_id``, a slice at a time."""
+    for batch in block.sort_by("doc_id").combine_chunks().to_batches():
+        texts = pa.RecordBatch.from_arrays([travelling.texts(batch)], names=["text"])
+        for part in words.slices(texts):
+            yield _Segments(part.column("text"))
 
 
 def _distinct_words(parts: int) -> Callable[[pa.Table], pa.Table]:
     """A block's distinct words, in hash order, cut into ``parts`` ranges of the hash."""
 
     def rows(block: pa.Table) -> pa.Table:
-        segments = _Segments(travelling.texts(block.sort_by("doc_id")))
-        size = (segments.ends - segments.starts)[segments.first].astype(np.uint32)
-        at = segments.starts[segments.first]
-        cuts = np.searchsorted(_part(segments.distinct, parts), np.arange(parts + 1))
+        hashes, spelled, sizes = [], [], []
+        for segments in _parts(block):
+            distinct, first = np.unique(segments.hashes, return_index=True)
+            hashes.append(distinct)
+            sizes.append((segments.ends - segments.starts)[first])
+            spelled.append(tokens.gather(segments.data, segments.ends - segments.starts, first))
+        distinct, first = np.unique(np.concatenate(hashes), return_index=True)
+        flat, lengths = np.concatenate(spelled), np.concatenate(sizes)
+        size = lengths[first].astype(np.uint32)
+        cuts = np.searchsorted(_part(distinct, parts), np.arange(parts + 1))
         columns: dict[str, list] = {"part": [], "words": [], "sizes": [], "size": []}
         for part, (low, high) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
             if high > low:
-                own = size[low:high].astype(np.int64)
-                places = np.repeat(at[low:high] - np.cumsum(own) + own, own) + np.arange(own.sum())
                 columns["part"].append(part)
-                columns["words"].append(compressed(segments.data[places]))
+                columns["words"].append(compressed(tokens.gather(flat, lengths, first[low:high])))
                 columns["sizes"].append(compressed(size[low:high]))
                 columns["size"].append(int(high - low))
         number = block["block"][0].as_py()
@@ -126,7 +142,7 @@ def _encode_words(ranks: dict[bytes, int], pattern: str) -> Callable[[Iterator[p
                 for end in ends:
                     word = spelled[start:end]
                     if word not in known:
-                        known[word] = np.array(encoding.encode_ordinary(word.decode()), np.uint32).tobytes()
+                        known[word] = array("I", encoding.encode_ordinary(word.decode())).tobytes()
                     found.append(known[word])
                     start = end
                 ids.append(compressed(b"".join(found)))
@@ -147,17 +163,21 @@ def _encode_words(ranks: dict[bytes, int], pattern: str) -> Callable[[Iterator[p
 
 def _reassemble(block: pa.Table, encoded: pa.Table) -> pa.Table:
     """Each document's ids, from its words' places among the block's distinct words."""
-    block, encoded = block.sort_by("doc_id"), encoded.sort_by("part")
+    encoded = encoded.sort_by("part")
     counts, ids = [np.zeros(0, np.uint32)], [np.zeros(0, np.uint32)]
     for size, own, blob in zip(*(encoded[c].to_pylist() for c in ("size", "counts", "ids")), strict=True):
         counts.append(np.frombuffer(decompressed(own, 4 * size), np.uint32))
         ids.append(np.frombuffer(decompressed(blob, 4 * int(counts[-1].sum())), np.uint32))
-    lengths = np.concatenate(counts).astype(np.int64)
-    segments = _Segments(travelling.texts(block))
-    flat = tokens.gather(np.concatenate(ids), lengths, segments.place).astype(np.int32)
-    bounds = np.concatenate([[0], np.cumsum(lengths[segments.place])])[segments.bounds]
-    lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat))
-    return pa.table({"doc_id": block["doc_id"], "ids": lists})
+    lengths, flat = np.concatenate(counts).astype(np.int64), np.concatenate(ids)
+    found = [(part.hashes, part.bounds) for part in _parts(block)]
+    distinct = np.unique(np.concatenate([np.unique(hashes) for hashes, _ in found]))
+    lists = []
+    for hashes, cuts in found:
+        place = np.searchsorted(distinct, hashes)
+        bounds = np.concatenate([[0], np.cumsum(lengths[place])])[cuts]
+        part = tokens.gather(flat, lengths, place).astype(np.int32)
+        lists.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(part)))
+    return pa.table({"doc_id": block["doc_id"].combine_chunks().sort(), "ids": pa.chunked_array(lists)})
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:

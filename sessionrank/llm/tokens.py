@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -42,7 +43,7 @@ class WordEncoder:
         data = found.data.tobytes()
         spelled = [data[a:b].decode() for a, b in zip(found.starts[first[new]].tolist(), found.ends[first[new]].tolist(), strict=True)]
         for i, ids in zip(new, self.encode(spelled), strict=True):
-            self.known[keys[i]] = np.array(ids, np.uint32).tobytes()
+            self.known[keys[i]] = array("I", ids).tobytes()
         parts = [self.known[key] for key in keys]
         lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         ids = gather(np.frombuffer(b"".join(parts), np.uint32), lengths, place)
