@@ -209,29 +209,17 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` with the bytes that its ``ids`` stand for, as ``bytes``; no ids give no bytes.
 
-    A null list counts as empty. An id outside the table is an error.
+    A null list counts as empty. An id outside the table is an error. The table
+    of token bytes is one row, as large as the vocabulary, joined to all rows.
     """
-    size = max(ranks.values()) + 1
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = [b""] * size
-        for token, rank in ranks.items():
-            table[rank] = token
-        lengths = np.fromiter(map(len, table), np.int64, size)
-        flat = np.frombuffer(b"".join(table), np.uint8)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                lists = part.column(part.schema.get_field_index("ids"))
-                texts = [
-                    tokens.gather(flat, lengths, np.asarray(one.values)).tobytes() if one.is_valid else b"" for one in lists
-                ]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(texts, pa.binary())], names=[*part.schema.names, "bytes"]
-                )
-
-    columns = [f"`{name}` {kind}" for name, kind in encoded.dtypes]
-    return encoded.mapInArrow(rows, ", ".join([*columns, "bytes binary"]))
+    table = [""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        table[rank] = token.hex()
+    row = encoded.sparkSession.createDataFrame([(0, table)], "of_ids int, token_bytes array<string>")
+    joined = encoded.withColumn("of_ids", F.lit(0)).join(F.broadcast(row), "of_ids")
+    spelled = F.transform("ids", lambda token: F.element_at("token_bytes", token + 1))
+    whole = F.unhex(F.coalesce(F.array_join(spelled, ""), F.lit("")))
+    return joined.withColumn("bytes", whole).select(*(f"`{name}`" for name in encoded.columns if name != "bytes"), "bytes")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
