@@ -31,7 +31,7 @@ from sessionrank.llm.travelling import compressed, decompressed
 # digits or signs with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 # Tasks that encode words, at most; a block sends one row to each.
 ENCODING_TASKS = 2_000
 
@@ -80,7 +80,7 @@ class _Segments:
 
 def _parts(block: pa.Table) -> Iterator[_Segments]:
     """The segments of a block's texts in order of ``doc_id``, a slice at a time."""
-    for batch in block.sort_by("doc_id").combine_chunks().to_batches():
+    for batch in block.sort_by("doc_id").to_batches(max_chunksize=256):
         texts = pa.RecordBatch.from_arrays([travelling.texts(batch)], names=["text"])
         for part in words.slices(texts):
             yield _Segments(part.column("text"))
