@@ -49,7 +49,7 @@ def ascii_lower(c: ColumnOrName) -> Column:
 
 def trim_spaces_tabs(c: ColumnOrName) -> Column:
     """Remove leading and trailing U+0020 spaces and U+0009 tabs only."""
-    return F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(_col(c), F.lit(" \t"))
 
 
 def normalized_platform(c: ColumnOrName = S.PLATFORM) -> Column:
@@ -70,7 +70,7 @@ def normalized_platform(c: ColumnOrName = S.PLATFORM) -> Column:
 
 # A user id readable as a 64-bit integer: ASCII digits with an optional sign,
 # spaces around it ignored.
-_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *$"
+_INTEGER_TEXT = r"^ *[+-]?[0-9]+ *\z"
 
 
 def user_id_as_long(c: ColumnOrName = S.USER) -> Column:
@@ -94,7 +94,7 @@ def user_order(c: ColumnOrName = S.USER, numeric_text: bool = False) -> list[Col
 
 # Timestamp text accepted by the converters: date, 'T' or a space, time with
 # seconds below 60, and an optional fraction of one to six digits.
-TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-5][0-9])(?:\.([0-9]{1,6}))?$"
+TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-5][0-9])(?:\.([0-9]{1,6}))?\z"
 
 
 def parse_timestamp_text(c: ColumnOrName) -> Column:
@@ -108,9 +108,9 @@ def parse_timestamp_text(c: ColumnOrName) -> Column:
     c = _col(c)
 
     def part(pos: int, length: int) -> Column:
-        return F.substring(c, pos, length).cast("int")
+        return F.substring(c, pos, length).try_cast("int")
 
-    seconds = F.concat(F.substring(c, 18, 2), F.lit("."), F.rpad(F.substring(c, 21, 6), 6, "0")).cast("decimal(8,6)")
+    seconds = F.concat(F.substring(c, 18, 2), F.lit("."), F.rpad(F.substring(c, 21, 6), 6, "0")).try_cast("decimal(8,6)")
     parsed = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds)
     return F.when(c.rlike(TIMESTAMP_TEXT), parsed)
 

@@ -54,7 +54,7 @@ def normalize_platform(df: DataFrame, platform: str = S.PLATFORM) -> DataFrame:
 
 
 # User ids made only of ASCII letters, digits, '_' and '-'.
-STRICT_USER_ID = r"^[A-Za-z0-9_-]+$"
+STRICT_USER_ID = r"^[A-Za-z0-9_-]+\z"
 # Text holding at least one character that is not Unicode white space.
 HAS_VISIBLE_CHARACTER = r"(?U)\S"
 

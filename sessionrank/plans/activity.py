@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionrank import schema as S
@@ -264,14 +264,14 @@ def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inject_dirty_values(spark: SparkSession, tables_dir: str, seed: int = 42, rate: float = synthetic.DIRTY_RATE) -> DataFrame:
     """Stand-in dirty data: clean activity rows with sentinels set at ``rate`` per column.
 
-    Each row's draws also hash its file name and row index in the table, so
-    repeated rows are dirtied independently while the output stays the same
-    on any cluster layout.
+    Each row's draws hash its content and, for equal rows, the number of the
+    repeat. Repeated rows are dirtied independently, and the result does not
+    depend on how the table is stored or read.
     """
-    rows = activity(spark, tables_dir).select(
-        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
-    )
-    return synthetic.inject_dirty_values(cleaning.clean(rows), seed, rate, row_identity=("_file", "_row"))
+    rows = cleaning.clean(activity(spark, tables_dir))
+    repeats = Window.partitionBy(*rows.columns).orderBy(F.lit(0))
+    rows = rows.withColumn("_repeat", F.row_number().over(repeats))
+    return synthetic.inject_dirty_values(rows, seed, rate, row_identity=("_repeat",))
 
 
 def approx_sessions_per_platform_user(spark: SparkSession, tables_dir: str) -> DataFrame:

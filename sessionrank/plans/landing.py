@@ -57,12 +57,24 @@ def validate_csv_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.header_report(lines(spark, tables_dir))
 
 
-def require_valid_headers(report: DataFrame) -> None:
-    """Reject invalid files: raise naming each invalid file and every column it misses."""
-    invalid = report.where(~F.col("valid")).orderBy(S.FILE_NAME).limit(1000).collect()
-    if invalid:
-        detail = "; ".join(f"{r[S.FILE_NAME]} lacks {', '.join(r['missing_columns'])}" for r in invalid)
-        raise MalformedInputError(f"invalid CSV headers: {detail}")
+def require_valid_headers(report: DataFrame, output: str | None = None) -> None:
+    """Reject invalid files.
+
+    Writes the report of every invalid file to ``output`` (by default a fresh
+    folder under the shared one) and raises an error that names each column
+    missing anywhere, the number of invalid files, and that folder.
+    """
+    invalid = report.where(~F.col("valid"))
+    summary = invalid.select(S.FILE_NAME, F.explode_outer("missing_columns").alias("column")).agg(
+        F.count_distinct(S.FILE_NAME).alias("files"), F.array_sort(F.collect_set("column")).alias("columns")
+    )
+    found = summary.first()
+    if found["files"]:
+        path = output or run_dir(report.sparkSession, "invalid_headers")
+        invalid.write.parquet(path)
+        raise MalformedInputError(
+            f"invalid CSV headers in {found['files']} files, which lack {', '.join(found['columns'])}; listed in {path}"
+        )
 
 
 def lenient_rows(parsed: DataFrame) -> DataFrame:

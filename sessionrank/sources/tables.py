@@ -38,7 +38,7 @@ def read_store(spark: SparkSession, path: str, platforms: Sequence[str] | None =
         if "" in wanted:
             cond = cond | F.col(S.PLATFORM).isNull()
         df = df.where(cond)
-    return df.withColumn(S.PLATFORM, F.coalesce(F.col(S.PLATFORM), F.lit("")))
+    return df.withColumn(S.PLATFORM, F.coalesce(F.col(S.PLATFORM), F.lit(""))).select(*S.STORE_SCHEMA.names)
 
 
 def read_platform_folder(spark: SparkSession, store_root: str, folder: str) -> DataFrame:

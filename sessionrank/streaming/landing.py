@@ -1,20 +1,20 @@
 """Streaming jobs over landed CSV files arriving as line tables.
 
 New files of line rows (``file_name, line_no, line, received_at``) land in a
-folder; all lines of a landed file share ``received_at`` and landed files
-arrive in ``received_at`` order. Each data line is joined to its file's header
-line by a stream-stream join on (file name, arrival time). A watermark on the
-arrival time evicts a file's join state once later files have arrived, so
-state stays bounded by the files in flight, and no file is ever held as one
-value: its lines are parsed by as many tasks as the input splits into.
-
-Parsing follows the batch rules (:mod:`sessionrank.sources.landing`). File
-sinks commit through their log, so every line is written once across stops
-and restarts.
+folder, in any order. Each micro-batch is parsed by the batch rules
+(:mod:`sessionrank.sources.landing`) with the headers that have arrived so far;
+lines whose header has not arrived wait for it. No file is held as one value:
+its lines are parsed by as many tasks as the input splits into, and a file may
+arrive in several parts.
+
+Output lies in folders named after the micro-batch that wrote it, and a re-run
+micro-batch replaces its own, so every line counts once across stops and restarts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,26 +29,46 @@ TEXT_COUNTS_SCHEMA = S.TEXT_LEADERBOARD_SCHEMA
 
 KEYS_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in (S.PLATFORM, S.USER, S.SESSION)])
 
-# How far behind the newest arrival time a landed file may still arrive.
-DEFAULT_LATE_TOLERANCE = "0 seconds"
+EPOCH = "epoch"
 
 
-def parse_lines_stream(lines: DataFrame, late_tolerance: str = DEFAULT_LATE_TOLERANCE) -> DataFrame:
-    """Parsed data lines of a stream of line rows (columns as :func:`~sessionrank.sources.landing.parse_lines`).
+def _each_batch(held: str, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` handler that gives ``write`` the parsed lines whose header has arrived.
 
-    Files arriving more than ``late_tolerance`` behind the newest arrival time
-    are dropped by the watermark, so the tolerance must cover the landing's
-    ordering slack.
+    Header lines are kept under ``held``, and so are data lines that arrive
+    before their file's header, until a later micro-batch brings it. Nothing
+    depends on the order or the times of arrival. Folders are written per
+    epoch, so a re-run micro-batch replaces what it wrote before.
     """
-    timed = lines.withColumn("_arrived", F.col(S.RECEIVED_AT).cast("timestamp")).withWatermark("_arrived", late_tolerance)
-    headers = timed.where(F.col(S.LINE_NO) == 1).select(
-        F.col(S.FILE_NAME).alias("_header_file"),
-        F.col("_arrived").alias("_header_arrived"),
-        *L.header_facts(F.col(S.LINE)),
-    )
-    same_file = (F.col(S.FILE_NAME) == F.col("_header_file")) & (F.col("_arrived") == F.col("_header_arrived"))
-    joined = L.data_lines(timed).join(headers, same_file, "inner")
-    return L.parse_with_headers(joined.drop("_header_file", "_header_arrived", "_arrived"))
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.select(*S.LINES_SCHEMA.names)
+        header = F.col(S.LINE_NO) == 1
+        batch.where(header).write.mode("overwrite").parquet(f"{held}/headers/{EPOCH}={epoch}")
+        kept = T.StructType([*S.LINES_SCHEMA.fields, T.StructField(EPOCH, T.LongType())])
+        headers = spark.read.schema(kept).parquet(f"{held}/headers").where(F.col(EPOCH) <= epoch).select(*batch.columns)
+        data = batch.where(~header)
+        if epoch > 0:
+            data = data.union(spark.read.schema(S.LINES_SCHEMA).parquet(f"{held}/waiting/{EPOCH}={epoch - 1}"))
+        names = headers.select(S.FILE_NAME).distinct()
+        data.join(names, S.FILE_NAME, "left_anti").write.mode("overwrite").parquet(f"{held}/waiting/{EPOCH}={epoch}")
+        ready = data.join(names, S.FILE_NAME, "left_semi").select(*batch.columns)
+        own_headers = headers.join(ready.select(S.FILE_NAME).distinct(), S.FILE_NAME, "left_semi").select(*batch.columns)
+        write(L.parse_lines(own_headers.union(ready)), epoch)
+
+    return handle
+
+
+def _start(
+    lines: DataFrame,
+    write: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    trigger: dict | None,
+    state_partitions: int | None,
+) -> StreamingQuery:
+    writer = lines.writeStream.foreachBatch(_each_batch(f"{checkpoint}/landed", write))
+    return FEED.start_query(writer, checkpoint, trigger, state_partitions=state_partitions)
 
 
 def quarantine_lines(
@@ -58,10 +78,12 @@ def quarantine_lines(
     trigger: dict | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append every rejected line of arriving files, with its reason, to a quarantine table."""
-    rejected = L.rejected(parse_lines_stream(lines))
-    writer = rejected.writeStream.format("parquet").option("path", table).outputMode("append")
-    return FEED.start_query(writer, checkpoint, trigger, state_partitions=state_partitions)
+    """Add every rejected line of arriving files, with its reason, to a quarantine table."""
+
+    def write(parsed: DataFrame, epoch: int) -> None:
+        L.rejected(parsed).write.mode("overwrite").parquet(f"{table}/{EPOCH}={epoch}")
+
+    return _start(lines, write, checkpoint, trigger, state_partitions)
 
 
 def convert_lines(
@@ -74,12 +96,21 @@ def convert_lines(
     """Convert arriving CSV files into the platform-partitioned store, each file once.
 
     Stores accepted lines (valid or empty time) with clean keys: text keys,
-    parsed time; a file delivered under two names is converted twice.
+    parsed time; a file delivered under two names is converted twice. Within a
+    platform's folder, rows lie by the epoch that wrote them.
     """
-    parsed = parse_lines_stream(lines)
-    rows = cleaning.clean(L.accepted(parsed)).select(S.USER, S.SESSION, S.TIME, S.TYPE, S.PLATFORM)
-    writer = rows.writeStream.format("parquet").option("path", store).partitionBy(S.PLATFORM).outputMode("append")
-    return FEED.start_query(writer, checkpoint, trigger, state_partitions=state_partitions)
+
+    def write(parsed: DataFrame, epoch: int) -> None:
+        rows = cleaning.clean(L.accepted(parsed)).select(S.USER, S.SESSION, S.TIME, S.TYPE, S.PLATFORM)
+        (
+            rows.withColumn(EPOCH, F.lit(epoch))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(S.PLATFORM, EPOCH)
+            .parquet(store)
+        )
+
+    return _start(lines, write, checkpoint, trigger, state_partitions)
 
 
 def clean_keys_of_lines(
@@ -89,17 +120,21 @@ def clean_keys_of_lines(
     trigger: dict | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Append the clean (platform, user, session) keys of well-formed arriving lines to a table.
+    """Add the clean (platform, user, session) keys of well-formed arriving lines to a table.
 
-    Times are not checked. The table feeds :func:`running_top_users_of_keys`.
+    Times are not checked. The table feeds :func:`running_top_users_of_keys`,
+    which counts a key once, also if a re-run micro-batch writes it again.
     """
-    keys = cleaning.clean(L.well_formed(parse_lines_stream(lines)).select(S.PLATFORM, S.USER, S.SESSION))
-    writer = keys.writeStream.format("parquet").option("path", table).outputMode("append")
-    return FEED.start_query(writer, checkpoint, trigger, state_partitions=state_partitions)
+
+    def write(parsed: DataFrame, epoch: int) -> None:
+        keys = cleaning.clean(L.well_formed(parsed).select(S.PLATFORM, S.USER, S.SESSION))
+        keys.write.mode("overwrite").parquet(f"{table}/{EPOCH}={epoch}")
+
+    return _start(lines, write, checkpoint, trigger, state_partitions)
 
 
 def read_keys_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keys appended by :func:`clean_keys_of_lines`; only committed files are read."""
+    """Keys appended by :func:`clean_keys_of_lines`; read in the order they were written."""
     reader = spark.readStream.schema(KEYS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

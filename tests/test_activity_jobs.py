@@ -3,7 +3,7 @@
 import csv
 
 import pytest
-from conftest import rows_of, sql_rows
+from table_helpers import rows_of, sql_rows
 
 from sessionrank.plans import activity as A
 
@@ -90,7 +90,7 @@ def test_platform_list_on_activity_and_lines(spark, data_dir, tmp_path):
 
 
 def test_inject_dirty_values_job(spark):
-    from conftest import tables_dir
+    from table_helpers import tables_dir
 
     folder = tables_dir("sf0.01")
     out = A.inject_dirty_values(spark, folder)

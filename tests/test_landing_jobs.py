@@ -6,7 +6,7 @@ from collections import defaultdict
 import duckdb
 import landing_bruteforce as R
 import pytest
-from conftest import rows_of
+from table_helpers import rows_of
 
 from sessionrank import schema as S
 from sessionrank.plans import landing as P
@@ -175,8 +175,10 @@ def test_header_report(spark, handmade):
     assert report["good.csv"].extra_columns == ["device"] and not report["good.csv"].standard_order
     assert report["good.csv"].data_lines == 3 and report["good.csv"].valid
     assert report["short.csv"].missing_columns == ["activity_type"] and not report["short.csv"].valid
-    with pytest.raises(P.MalformedInputError, match="short.csv lacks activity_type"):
+    with pytest.raises(P.MalformedInputError, match="in 1 files, which lack activity_type") as refused:
         P.require_valid_headers(L.header_report(handmade))
+    listed = spark.read.parquet(str(refused.value).rpartition("listed in ")[2]).collect()
+    assert [(r.file_name, r.missing_columns) for r in listed] == [("short.csv", ["activity_type"])]
 
 
 def test_every_line_stored_quarantined_or_dropped_by_keys(spark, data_dir, bruteforce, tmp_path):

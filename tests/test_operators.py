@@ -3,7 +3,7 @@
 import datetime as dt
 
 import pytest
-from conftest import rows_of, tables_dir
+from table_helpers import rows_of, tables_dir
 
 from sessionrank import schema as S
 from sessionrank.functions.columns import normalized_platform, parse_timestamp_text

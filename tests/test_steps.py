@@ -1,7 +1,7 @@
 """Single steps against their SQL statements run in DuckDB."""
 
 import pytest
-from conftest import rows_of, sql_rows
+from table_helpers import rows_of, sql_rows
 
 from sessionrank.plans import steps as P
 

@@ -1,7 +1,7 @@
 """Store jobs against SQL in DuckDB, and partition pruning on a written store."""
 
 import pytest
-from conftest import rows_of, sql_rows
+from table_helpers import rows_of, sql_rows
 
 from sessionrank.plans import activity as A
 from sessionrank.plans import store as P
