@@ -213,7 +213,7 @@ def pseudo_likelihood(docs: DataFrame, vocab: Vocabulary | None = None, network:
                 each = trained.log_probabilities(around, classes) + vocab.within[number]
                 counts = np.bincount(owner, minlength=part.num_rows)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(counts), pa.array(np.bincount(owner, each, part.num_rows))],
+                    [part.column("doc_id"), pa.array(counts), pa.array(np.bincount(owner, each, part.num_rows), pa.float64())],
                     names=["doc_id", "n_words", "log_likelihood"],
                 )
 

@@ -40,9 +40,8 @@ def _lines(text: Column) -> Column:
 
 
 def _line_key(line: Column) -> Column:
-    """A hash of the line that ignores case, digits and the amount of white space."""
-    plain = F.regexp_replace(F.lower(F.btrim(line, F.lit(_WHITE))), _SPACE + "+", " ")
-    return F.xxhash64(F.regexp_replace(plain, "[0-9]+", "0"))
+    """A hash of the line that ignores case and the amount of white space."""
+    return F.xxhash64(F.regexp_replace(F.lower(F.btrim(line, F.lit(_WHITE))), _SPACE + "+", " "))
 
 
 def common_lines(docs: DataFrame, share: float = LINE_SHARE, texts: int = LINE_TEXTS) -> DataFrame:
