@@ -148,7 +148,8 @@ def test_local_search_empties_sequences():
 
 
 def test_fingerprints(docs, none):
-    found = dict(fingerprints.fingerprint(docs).collect())
+    # In so small a collection, all terms found twice are the lexicon.
+    found = dict(fingerprints.fingerprint(docs, fingerprints.band_lexicon(docs, 0, 1)).collect())
     assert found[5] == found[6] == found[8] and found[0] == found[1]
     assert fingerprints.likeness(found[5], found[7]) > 0.5 > fingerprints.likeness(found[5], found[16])
     beside = {r.doc_id: r for r in fingerprints.with_next(docs.fillna("", ["text"])).collect()}
