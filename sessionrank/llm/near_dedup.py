@@ -18,7 +18,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionrank.llm import tables, words
@@ -172,10 +172,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Equal texts are first reduced to one document, so a text copied a million
     times is compared once. Within a band, every document is compared with the
-    band's first document; then only pairs from components that are still
-    apart are compared, and of these only pairs that the triangle inequality
-    of the Jaccard distance leaves possible. A band full of near copies
-    therefore costs one comparison for each of them, and no link is lost.
+    band's leader, the member that meets the most documents over all its
+    bands: among copies edited one by one, this is the text they all come
+    from. Then only pairs from components that are still apart are compared,
+    and of these only pairs that share one of their rarest shingles, as all
+    similar ones do. A band full of near copies therefore costs about one
+    comparison for each of them, and no link is lost.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     text_key = [F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(7), "text").alias("h2")]
@@ -191,16 +193,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         signed.join(copies.select("doc_id"), "doc_id", "left_anti").select("doc_id", F.explode("bands").alias("band")),
         "bands",
     )
-    leaders = banded.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
-    crowded = tables.stored(
-        banded.join(leaders.where("members > 1").drop("members"), "band").select("band", "doc_id", "leader"), "crowded"
-    )
+    crowded = tables.stored(_with_leaders(banded), "crowded")
     pairs = crowded.where("doc_id != leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
     compared = tables.stored(_compare(pairs, docs), "compared")
     links = compared.where(F.col("similarity") >= SIMILARITY).select("a", "b")
     found = tables.stored(connected_components(links), "groups")
 
-    apart = _apart(crowded, compared, found)
+    apart = _apart(crowded, found, docs)
     more = tables.stored(_compare(apart, docs).where(F.col("similarity") >= SIMILARITY).select("a", "b"), "links")
     if not more.isEmpty():
         tree = found.select(F.col("component").alias("a"), F.col("node").alias("b"))
@@ -216,29 +215,77 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def _apart(crowded: DataFrame, compared: DataFrame, found: DataFrame) -> DataFrame:
-    """Pairs of a band that lie in different components and may still be similar.
+def _with_leaders(banded: DataFrame) -> DataFrame:
+    """``band``, ``doc_id`` and ``leader`` for the members of bands that hold two documents or more.
 
-    With ``d`` the distance of each to the band's leader, two documents cannot
-    be closer than the difference of their ``d``.
+    Leaders follow one order of all documents, so of two documents always the
+    same one leads, whichever bands they share.
     """
-    near = compared.select(F.col("a").alias("leader"), F.col("b").alias("doc_id"), (1 - F.col("similarity")).alias("distance"))
-    groups = found.select(F.col("node").alias("doc_id"), "component")
-    members = (
-        crowded.join(near, ["leader", "doc_id"], "left")
-        .join(groups, "doc_id", "left")
-        .select(
-            "band", "doc_id", F.coalesce("component", "doc_id").alias("component"), F.coalesce("distance", F.lit(0.0)).alias("distance")
-        )
+    sizes = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
+    shared = tables.stored(banded.join(sizes, "band"), "shared")
+    met = shared.groupBy("doc_id").agg(F.sum("members").alias("met"))
+    leaders = (
+        shared.join(met, "doc_id")
+        .groupBy("band")
+        .agg((-F.max(F.struct("met", (-F.col("doc_id")).alias("id")))["id"]).alias("leader"))
     )
+    return shared.join(leaders, "band").select("band", "doc_id", "leader")
+
+
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of a text; a repeat counts as another shingle."""
+    for batch in batches:
+        for part in words.slices(batch):
+            text, shingle, count = shingle_bags(words.find_words(part.column("text"), "folded"))
+            text, shingle = np.repeat(text, count), np.repeat(shingle, count)
+            nth = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+            size = np.bincount(text, minlength=part.num_rows)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("doc_id").take(pa.array(text)),
+                    part.column("component").take(pa.array(text)),
+                    pa.array(size[text]),
+                    pa.array(words.mix(shingle ^ words.mix(nth, 13)).view(np.int64)),
+                ],
+                names=["doc_id", "component", "size", "shingle"],
+            )
+
+
+def _apart(crowded: DataFrame, found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs that may be similar among documents whose bands hold several components.
+
+    Two bags of ``m`` and ``n`` shingles that are similar enough share at least
+    ``(m + n) * SIMILARITY / (1 + SIMILARITY)`` of them. With all shingles in
+    one order, rarest first, such bags therefore meet within their first few.
+    Copies with edits of their own begin with shingles that nobody else has,
+    so a large group of them makes few pairs.
+    """
+    groups = found.select(F.col("node").alias("doc_id"), "component")
+    members = crowded.join(groups, "doc_id", "left").select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    members = members.join(mixed.where("low != high").select("band"), "band").where(F.col("distance") > 0)
-    left = members.select("band", *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "component", "distance")))
-    right = members.select("band", *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "component", "distance")))
-    possible = F.abs(F.col("distance_a") - F.col("distance_b")) <= 1 - SIMILARITY
+    loose = members.join(mixed.where("low != high").select("band"), "band").select("doc_id", "component").distinct()
+    shingles = tables.stored(
+        docs.join(loose, "doc_id")
+        .select("doc_id", "component", "text")
+        .mapInArrow(_occurrences, "doc_id long, component long, size long, shingle long"),
+        "shingles",
+    )
+    uses = shingles.groupBy("shingle").agg(F.count("*").alias("uses")).where("uses > 1")
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("uses"), F.desc("shingle"))
+    before = F.col("size") - F.row_number().over(commonest_first)
+    first = tables.stored(
+        shingles.join(uses, "shingle")
+        .withColumn("before", before)
+        .where(F.col("before") <= F.col("size") * (1 - SIMILARITY) + 1e-6)
+        .select("shingle", "doc_id", "component", "size", "before"),
+        "first-shingles",
+    )
+    left, right = (first.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in first.columns[1:])) for side in "ab")
+    shared = (F.col("size_a") + F.col("size_b")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
     return (
-        left.join(right, "band")
-        .where((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")) & possible)
+        left.join(right, "shingle")
+        .where((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")))
+        .where((F.col("before_a") <= F.col("size_a") - shared) & (F.col("before_b") <= F.col("size_b") - shared))
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
         .distinct()
     )
