@@ -82,15 +82,20 @@ def top_n_with_ties(
     """Every row whose score has fewer than ``n`` strictly higher scores in its group.
 
     ``rank`` is one plus that number, so tied rows share a rank and ranks skip.
-    Large ``n`` is ranked in two levels as in :func:`top_n_per_group`: a row
-    kept overall is kept in its bucket, and so is every row ahead of it.
+    The ranks of the scores come from the best ``n`` rows of each group; the
+    rows then find theirs by a join, so no task holds all rows tied at the cut.
     """
-    _check_n(n)
-    if n > _partial_limit_threshold(df):
-        inner = Window.partitionBy(*_bucketed(group, user, buckets)).orderBy(F.col(score).desc())
-        df = df.withColumn(RANK, F.rank().over(inner)).where(F.col(RANK) <= n).drop(RANK)
-    window = Window.partitionBy(*group).orderBy(F.col(score).desc())
-    return df.withColumn(RANK, F.rank().over(window).cast("bigint")).where(F.col(RANK) <= n)
+    best = top_n_per_group(df, n, group, score, user, buckets=buckets)
+    higher = Window.partitionBy(*group).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    rank = (F.coalesce(F.sum("_rows").over(higher), F.lit(0)) + 1).cast("bigint")
+    keys = [*group, score]
+    ranks = (
+        best.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select(*[F.col(k).alias(f"_{k}") for k in keys], rank.alias(RANK))
+    )
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return df.join(ranks, same).select(*df.columns, RANK)
 
 
 def top_n(df: DataFrame, n: int, score: str = S.SESSION_COUNT, user: str = S.USER) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,20 +81,22 @@ def lenient_rows(parsed: DataFrame) -> DataFrame:
     return L.accepted(parsed).select(*INGEST_COLUMNS)
 
 
-def lenient_ingest_csv(spark: SparkSession, tables_dir: str, report: bool = True) -> DataFrame:
+def lenient_ingest_csv(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Typed rows of well-formed lines with a valid or empty time; other lines are dropped.
 
-    With ``report`` the number of dropped data lines is logged (one extra
-    aggregate over the parse).
+    One pass writes the rows as a Parquet table and counts the dropped lines,
+    whose number is logged. Returns the rows read back.
     """
-    parsed = L.parse_lines(lines(spark, tables_dir))
-    if report:
-        counts = parsed.agg(
-            F.count(F.lit(1)).alias("data_lines"),
-            F.count_if(F.col(L.REASON).isNotNull()).alias("dropped"),
-        ).first()
-        LOG.warning("lenient CSV ingest dropped %d of %d data lines", counts["dropped"], counts["data_lines"])
-    return lenient_rows(parsed)
+    seen = Observation()
+    parsed = L.parse_lines(lines(spark, tables_dir)).observe(
+        seen, F.count(F.lit(1)).alias("data_lines"), F.count_if(F.col(L.REASON).isNotNull()).alias("dropped")
+    )
+    rows = lenient_rows(parsed)
+    path = output or run_dir(spark, "lenient_ingest_csv")
+    writers.write_table(rows, path)
+    counts = seen.get
+    LOG.warning("lenient CSV ingest dropped %d of %d data lines", counts.get("dropped", 0), counts.get("data_lines", 0))
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 FILE_REPORT_SCHEMA = T.StructType(
@@ -243,9 +245,13 @@ def top_users_csv(
     are skipped; ``platforms`` optionally keeps only those platforms. The
     result is written as one CSV file and read back.
     """
-    rows = cleaning.select_platforms(L.well_formed(L.parse_lines(lines(spark, tables_dir))), platforms)
-    top = csv_leaderboard(rows, n)
-    return _write_board(spark, top, output or run_dir(spark, "top_users_csv"))
+    return top_users_from_lines(lines(spark, tables_dir), n, output or run_dir(spark, "top_users_csv"), platforms)
+
+
+def top_users_from_lines(lines_df: DataFrame, n: int, output: str, platforms: Sequence[str] | None = None) -> DataFrame:
+    """:func:`top_users_csv` for any line table."""
+    rows = cleaning.select_platforms(L.well_formed(L.parse_lines(lines_df)), platforms)
+    return _write_board(lines_df.sparkSession, csv_leaderboard(rows, n), output)
 
 
 def strict_offender(lines_df: DataFrame) -> tuple[str, int, str] | None:
@@ -301,15 +307,18 @@ def converted_rows(parsed: DataFrame) -> DataFrame:
     return cleaning.clean(L.accepted(parsed)).select(*STORE_ROW_COLUMNS)
 
 
-def convert_csv_to_parquet(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def convert_csv_to_parquet(
+    spark: SparkSession, tables_dir: str, output: str | None = None, summary_metadata: bool = True
+) -> DataFrame:
     """Convert landed CSV lines into a Parquet store partitioned by platform.
 
     Keeps accepted lines (valid or empty time) whose keys are present and not
-    exact sentinels; keys stay text and times are parsed. Snappy with summary
-    metadata files. Returns the store read back.
+    exact sentinels; keys stay text and times are parsed. Snappy, by default
+    with summary metadata files. Returns the store read back.
     """
     path = output or run_dir(spark, "convert_csv_to_parquet")
-    writers.write_store(converted_rows(L.parse_lines(lines(spark, tables_dir))), path)
+    rows = converted_rows(L.parse_lines(lines(spark, tables_dir)))
+    writers.write_store(rows, path, summary_metadata=summary_metadata)
     return read_store(spark, path)
 
 
@@ -323,7 +332,7 @@ def land_csv_to_parquet_raw(spark: SparkSession, tables_dir: str, output: str |
         S.USER, S.SESSION, F.col(L.TIME_TEXT).alias(S.TIME), S.TYPE, S.PLATFORM
     )
     path = output or run_dir(spark, "land_csv_to_parquet_raw")
-    writers.write_store(rows, path)
+    writers.write_store(rows, path, summary_metadata=True)
     stored = spark.read.schema(RAW_STORE_SCHEMA).parquet(path)
     return stored.withColumn(S.PLATFORM, F.coalesce(F.col(S.PLATFORM), F.lit("")))
 
@@ -372,7 +381,7 @@ def convert_then_top_users(spark: SparkSession, tables_dir: str, n: int = 3, out
     invalid times therefore do not count.
     """
     path = output or run_dir(spark, "convert_then_top_users")
-    convert_csv_to_parquet(spark, tables_dir, f"{path}/store")
+    convert_csv_to_parquet(spark, tables_dir, f"{path}/store", summary_metadata=False)
     top = store_leaderboard(read_store(spark, f"{path}/store"), n)
     return _write_board(spark, top, f"{path}/result")
 

@@ -112,7 +112,7 @@ def write_store(
     path: str,
     partition_column: str = S.PLATFORM,
     overwrite: bool = False,
-    summary_metadata: bool = True,
+    summary_metadata: bool = False,
     max_records_per_file: int = MAX_RECORDS_PER_FILE,
 ) -> None:
     """Write a Parquet store partitioned by one column, Snappy-compressed.
@@ -121,7 +121,7 @@ def write_store(
     the value inside the task), so no shuffle is added. With
     ``summary_metadata`` the ``_metadata`` and ``_common_metadata`` summary
     files are written as well; writing them reads every footer at commit, so
-    turn it off for stores of very many files.
+    leave it off for stores of very many files.
     """
     writer = (
         df.write.mode(_mode(overwrite))

@@ -35,7 +35,7 @@ def test_quarantine_and_lenient_partition_all_data_lines(spark, data_dir, brutef
     quarantine = rows_of(P.quarantine_malformed_lines(spark, data_dir, str(tmp_path / "split")))
     side_by_side = rows_of(P.read_outcome(spark, str(tmp_path / "split"), P.ACCEPTED))
     assert quarantine == sorted(((r["file_name"], r["line_no"], r["line"], r["reason"]) for r in parsed if r["reason"]), key=repr)
-    accepted = rows_of(P.lenient_ingest_csv(spark, data_dir, report=False))
+    accepted = rows_of(P.lenient_ingest_csv(spark, data_dir))
     expected = [
         (r["file_name"], r["line_no"], *_vals(r, "user_id", "session_id", "platform"), r["time"], r["values"]["activity_type"])
         for r in parsed
