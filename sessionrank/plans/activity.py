@@ -116,6 +116,47 @@ def top_users_with_ties(spark: SparkSession, tables_dir: str, n: int = 3) -> Dat
     return ranking.top_n_with_ties(counts, n)
 
 
+MONTHLY_TOP_USERS_SQL = f"""
+WITH counts AS (
+  SELECT CAST(date_trunc('month', activity_time) AS DATE) AS month, platform, user_id, COUNT(DISTINCT session_id) AS session_count
+  FROM ({CLEAN_ROWS_SQL}) WHERE activity_time IS NOT NULL GROUP BY ALL
+), ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY month, platform ORDER BY session_count DESC, user_id) AS rank FROM counts
+)
+SELECT now.*, before.rank AS previous_rank
+FROM ranked now LEFT JOIN ranked before
+  ON before.platform = now.platform AND before.user_id = now.user_id AND before.month = now.month - INTERVAL 1 MONTH
+WHERE now.rank <= 3
+"""
+
+
+def monthly_top_users(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
+    """Per month and platform the top ``n`` users, each with their rank of the month before.
+
+    The earlier rank is one plus the number of users who were ahead then. Only
+    the few users on a board are compared with their platform's earlier counts,
+    so no task sorts a whole platform.
+    """
+    rows = cleaning.clean(activity(spark, tables_dir)).where(F.col(S.TIME).isNotNull())
+    rows = rows.withColumn("month", F.trunc(S.TIME, "month"))
+    place = ["month", S.PLATFORM]
+    counts = rows.groupBy(*place, S.USER).agg(F.count_distinct(S.SESSION).alias(S.SESSION_COUNT))
+    top = ranking.top_n_per_group(counts, n, group=place, keep_rank=True).withColumn("rank", F.col("rank").cast("bigint"))
+    following = counts.withColumn("month", F.add_months("month", 1)).withColumnRenamed(S.SESSION_COUNT, "_score")
+    known = top.select(*place, S.USER).join(following, [*place, S.USER])
+    ahead = (F.col("o._score") > F.col("k._score")) | (
+        (F.col("o._score") == F.col("k._score")) & (F.col(f"o.{S.USER}") < F.col(f"k.{S.USER}"))
+    )
+    same = [F.col(f"o.{c}") == F.col(f"k.{c}") for c in place]
+    earlier = (
+        following.alias("o")
+        .join(known.alias("k"), [*same, ahead], "right")
+        .groupBy(*[F.col(f"k.{c}").alias(c) for c in (*place, S.USER)])
+        .agg((F.count(f"o.{S.USER}") + 1).alias("previous_rank"))
+    )
+    return top.join(earlier, [*place, S.USER], "left").select(*place, S.USER, S.SESSION_COUNT, "rank", "previous_rank")
+
+
 LEADERBOARD_ORDERED_SQL = f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY platform DESC, session_count DESC, user_id) AS BIGINT) AS position,
        platform, user_id, session_count

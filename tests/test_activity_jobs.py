@@ -12,6 +12,7 @@ CASES = [
     ("sessions_per_platform_user", A.sessions_per_platform_user, A.SESSIONS_PER_PLATFORM_USER_SQL),
     ("top_users_with_ties", A.top_users_with_ties, A.TOP_USERS_WITH_TIES_SQL),
     ("leaderboard_ordered", A.leaderboard_ordered, A.LEADERBOARD_ORDERED_SQL),
+    ("monthly_top_users", A.monthly_top_users, A.MONTHLY_TOP_USERS_SQL),
     ("top_users_to_parquet", A.top_users_to_parquet, A.TOP_50_USERS_PER_PLATFORM_SQL),
     ("clean_activity", A.clean_activity, A.CLEAN_ROWS_SQL),
     ("dedupe_sessions", A.dedupe_sessions, A.DEDUPE_SESSIONS_SQL),
