@@ -1,10 +1,17 @@
 """Score documents by how well each word is foretold from the words on both sides.
 
 A small network reads the two words before and the two after a gap and gives a
-probability to every class of words that may fill it. The frequent words have a
-class each; the others share classes, within which their frequency in the whole
-collection decides. A document's pseudo-log-likelihood is the sum of the log
-probabilities of all its words, each hidden in turn.
+probability to every place in a lexicon. Frequent words have a place each; their
+number grows with the collection. The others share places, within which their
+exact frequency in the whole collection decides. A document's
+pseudo-log-likelihood is the sum of the log probabilities of all its words, each
+hidden in turn.
+
+A place is a number of three digits, foretold one after the other. Digits have
+the frequencies of the collection, which the network shifts by what stands
+around the gap. So its size grows with the cube root of the number of places.
+
+All word counts stay in a table. Words that share a place are joined with it.
 
 The network is trained on every word of the collection. In each round, tasks
 train copies of it on the documents that they read, and the copies' mean begins
@@ -23,130 +30,202 @@ from pyspark.sql import functions as F
 
 from sessionrank.llm import tables, words
 
-WORD_BITS = 18  # words are told apart by so many bits of their hash
-FREQUENT, SHARED = 96, 32
-CLASSES = FREQUENT + SHARED
-EDGE = CLASSES  # stands for what lies beyond either end of a text
+# Places for each square root of the collection's number of words. The lexicon
+# grows with the collection, but more slowly, so tasks can hold it.
+FREQUENT, SHARED = 8, 1
+DIGITS = 3
 SIDE = 2
 HIDDEN = 32
 BATCH = 4_096
+COUNTED = 1 << 21  # words that a task counts before it passes the counts on
 ROUNDS = 2
 # Groups in which tasks' networks are averaged, one step after the other; the
 # driver averages the last ones.
 MEANS = (4_096, 64)
 
 
-@dataclass
-class Vocabulary:
-    """The class of each hashed word and its log probability within the class."""
-
-    of_word: np.ndarray
-    within: np.ndarray
+class Lexicon:
+    """The place of every word: frequent words have their own, the others share the last ones."""
+
+    def __init__(self, frequent: np.ndarray, found: np.ndarray, shared: np.ndarray):
+        """Hashes and occurrences of the frequent words, and the occurrences in each shared place."""
+        order = np.argsort(frequent)
+        self.frequent, self.shared = frequent[order], np.maximum(shared, 1)
+        by_count = np.lexsort((self.frequent, -found[order]))
+        self.own = np.empty(len(order), np.int64)
+        self.own[by_count] = np.arange(len(order))
+        totals = np.concatenate([found[order][by_count], self.shared]).astype(np.float64)
+        self.base = 2
+        while self.base**DIGITS < len(totals):
+            self.base += 1
+        # The last digit varies slowest, so the most frequent words differ in the first.
+        self.usual, left = [], np.zeros(self.base**DIGITS)
+        left[: len(totals)] = totals
+        left = left.reshape([self.base] * DIGITS).T
+        for digit in range(DIGITS):
+            each = left.sum(axis=tuple(range(digit + 1, DIGITS)))
+            share = each / np.maximum(each.sum(axis=-1, keepdims=True), 1)
+            self.usual.append(np.log(np.maximum(share, 1e-30)).astype(np.float32).reshape(-1, self.base))
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        word = hashes.view(np.int64)
+        places = len(self.frequent) + word % len(self.shared)
+        if len(self.frequent):
+            at = np.minimum(np.searchsorted(self.frequent, word), len(self.frequent) - 1)
+            places = np.where(self.frequent[at] == word, self.own[at], places)
+        return places
+
+    def digits(self, places: np.ndarray) -> np.ndarray:
+        return np.stack([places // self.base**k % self.base for k in range(DIGITS)], axis=1).astype(np.int16)
 
-    @classmethod
-    def from_counts(cls, counts: np.ndarray) -> Vocabulary:
-        """Classes from the number of occurrences of each hashed word; unseen words count as seen once."""
-        counts = np.maximum(counts, 1).astype(np.float64)
-        of_word = (FREQUENT + np.arange(len(counts)) % SHARED).astype(np.uint8)
-        of_word[np.argsort(-counts, kind="stable")[:FREQUENT]] = np.arange(FREQUENT)
-        totals = np.bincount(of_word, counts, CLASSES)
-        return cls(of_word, np.log(counts / totals[of_word]).astype(np.float32))
 
+@dataclass
+class Vocabulary:
+    """The lexicon, and the table of all words' hashes ``word`` and occurrences ``found``."""
 
-def _numbers(found: words.Words) -> np.ndarray:
-    return (found.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+    lexicon: Lexicon
+    counts: DataFrame
+    least: int  # frequent words are found so many times at least
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << WORD_BITS, np.int64)
+    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
+        word, found = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(found)], names=["word", "found"])
+
+    held = []
     for batch in batches:
         for part in words.slices(batch):
-            counts += np.bincount(_numbers(words.find_words(part.column("text"), "folded")), minlength=len(counts))
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["word", "found"])
+            held.append(words.find_words(part.column("text"), "folded").hashes)
+            if sum(map(len, held)) >= COUNTED:
+                yield counted(held)
+                held = []
+    if held:
+        yield counted(held)
 
 
 def vocabulary(docs: DataFrame) -> Vocabulary:
-    """Word counts over all documents; the driver gets one number for each hashed word."""
-    rows = (
-        docs.select("text").mapInArrow(_word_counts, "word long, found long").groupBy("word").agg(F.sum("found").alias("found")).toArrow()
-    )
-    counts = np.zeros(1 << WORD_BITS, np.int64)
-    counts[rows["word"].to_numpy()] = rows["found"].to_numpy()
-    return Vocabulary.from_counts(counts)
+    """Count every word of all documents; the driver gets only the frequent words."""
+    found = docs.select("text").mapInArrow(_word_counts, "word long, found long")
+    counts = tables.stored(found.groupBy("word").agg(F.sum("found").alias("found")), "word-counts")
+    sizes = counts.groupBy("found").agg(F.count("*").alias("words")).orderBy(F.desc("found")).toArrow()
+    times, alike = sizes["found"].to_numpy(), sizes["words"].to_numpy()
+    root = float(np.sqrt(times @ alike))
+    enough = int(np.searchsorted(np.cumsum(alike), FREQUENT * root, side="right"))
+    least = int(times[enough - 1]) if enough else int(times.max(initial=0)) + 1
+    own = counts.where(F.col("found") >= least).toArrow()
+    shared = np.zeros(max(1, round(SHARED * root)), np.int64)
+    place = F.pmod("word", F.lit(len(shared)))
+    rest = counts.where(F.col("found") < least).groupBy(place.alias("place")).agg(F.sum("found").alias("found")).toArrow()
+    shared[rest["place"].to_numpy()] = rest["found"].to_numpy()
+    return Vocabulary(Lexicon(own["word"].to_numpy(), own["found"].to_numpy(), shared), counts, least)
+
+
+def gaps(column: pa.Array, lexicon: Lexicon) -> tuple[words.Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of a column, their places and digits, and the digits of each word's neighbours."""
+    found = words.find_words(column, "folded")
+    places = lexicon.places(found.hashes)
+    digits = lexicon.digits(places)
+    # One digit more than there are stands for what lies beyond either end of a text.
+    padded = np.full((len(places) + SIDE * (len(column) + 1), DIGITS), lexicon.base, np.int16)
+    at = np.arange(len(places)) + SIDE * (found.owner() + 1)
+    padded[at] = digits
+    return found, places, digits, np.concatenate([padded[at + k] for k in range(-SIDE, SIDE + 1) if k], axis=1)
 
 
-def gaps(column: pa.Array, vocab: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, hashed word, class and the neighbours' classes for each word of a column."""
-    found = words.find_words(column, "folded")
-    owner, number = found.owner(), _numbers(found)
-    classes = vocab.of_word[number].astype(np.int64)
-    padded = np.full(len(classes) + SIDE * (len(column) + 1), EDGE)
-    place = np.arange(len(classes)) + SIDE * (owner + 1)
-    padded[place] = classes
-    around = np.stack([padded[place + k] for k in range(-SIDE, SIDE + 1) if k], axis=1)
-    return owner, number, classes, around
+def _summed(rows: np.ndarray, index: np.ndarray, size: int) -> np.ndarray:
+    """Sum of the rows with each value of each column of ``index``, column by column."""
+    marked = np.eye(size, dtype=np.float32).take(index, axis=0, mode="clip").reshape(len(rows), -1)
+    return marked.T @ rows
 
 
 class Network:
-    """One hidden layer over the classes of the neighbours, and a softmax over the word's class."""
+    """One hidden layer over the neighbours' digits, and a softmax over each digit of the word.
 
-    SHAPES = ((2 * SIDE, CLASSES + 1, HIDDEN), (HIDDEN, CLASSES), (CLASSES,))
+    For a later digit, the digits before it weigh the hidden layer.
+    """
 
-    def __init__(self, flat: np.ndarray):
-        self.flat = flat.astype(np.float32)
-        cuts = np.cumsum([int(np.prod(shape)) for shape in self.SHAPES])[:-1]
-        self.inputs, self.output, self.bias = (
-            part.reshape(shape) for part, shape in zip(np.split(self.flat, cuts), self.SHAPES, strict=True)
+    EARLIER = [(digit, before) for digit in range(DIGITS) for before in range(digit)]
+
+    def __init__(self, flat: np.ndarray, lexicon: Lexicon):
+        self.flat, self.lexicon = flat.astype(np.float32), lexicon
+        shapes = self.shapes(lexicon.base)
+        cuts = np.cumsum([int(np.prod(shape)) for shape in shapes])[:-1]
+        self.inputs, self.weights, self.outputs = (
+            part.reshape(shape) for part, shape in zip(np.split(self.flat, cuts), shapes, strict=True)
         )
 
     @classmethod
-    def start(cls) -> Network:
-        size = sum(int(np.prod(shape)) for shape in cls.SHAPES)
-        return cls(np.random.default_rng(0).normal(0, 0.1, size))
+    def shapes(cls, base: int) -> tuple[tuple[int, ...], ...]:
+        return (2 * SIDE * DIGITS, base + 1, HIDDEN), (len(cls.EARLIER), base, HIDDEN), (DIGITS, HIDDEN, base)
 
-    def _forward(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = self.inputs[0][around[:, 0]]
+    @classmethod
+    def start(cls, lexicon: Lexicon) -> Network:
+        """A network that foretells each word by its frequency alone."""
+        sizes = [int(np.prod(shape)) for shape in cls.shapes(lexicon.base)]
+        first = np.random.default_rng(0).normal(0, 0.3, sum(sizes))
+        first[-sizes[-1] :] = 0
+        return cls(first, lexicon)
+
+    def _hidden(self, around: np.ndarray) -> np.ndarray:
+        hidden = self.inputs[0].take(around[:, 0], axis=0, mode="clip")
         for k in range(1, around.shape[1]):
-            hidden += self.inputs[k][around[:, k]]
-        np.tanh(hidden, out=hidden)
-        scores = hidden @ self.output + self.bias
+            hidden += self.inputs[k].take(around[:, k], axis=0, mode="clip")
+        return np.tanh(hidden, out=hidden)
+
+    def _scores(self, hidden: np.ndarray, digits: np.ndarray, digit: int) -> tuple[np.ndarray, np.ndarray]:
+        """Weights of the hidden layer for one digit, and the scores of all its values."""
+        weight, before = np.ones_like(hidden), np.zeros(len(digits), np.int64)
+        for k, (later, earlier) in enumerate(self.EARLIER):
+            if later == digit:
+                weight += self.weights[k].take(digits[:, earlier], axis=0, mode="clip")
+                before = before * self.lexicon.base + digits[:, earlier]
+        scores = (hidden * weight) @ self.outputs[digit]
+        scores += self.lexicon.usual[digit].take(before, axis=0, mode="clip")
         scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores
+        return weight, scores
 
-    def log_probabilities(self, around: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Log probability of each word's class between its neighbours."""
-        found = np.zeros(len(classes), np.float32)
-        for start in range(0, len(classes), BATCH):
+    def log_probabilities(self, around: np.ndarray, digits: np.ndarray) -> np.ndarray:
+        """Log probability of each word's place between its neighbours."""
+        found = np.zeros(len(digits), np.float32)
+        for start in range(0, len(digits), BATCH):
             part = slice(start, start + BATCH)
-            _, scores = self._forward(around[part])
-            chosen = scores[np.arange(len(scores)), classes[part]]
-            found[part] = chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
+            hidden = self._hidden(around[part])
+            for digit in range(DIGITS):
+                _, scores = self._scores(hidden, digits[part], digit)
+                chosen = scores[np.arange(len(scores)), digits[part, digit]]
+                found[part] += chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
         return found
 
-    def gradient(self, around: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    def gradient(self, around: np.ndarray, digits: np.ndarray) -> np.ndarray:
         """Slope of the mean log loss for one batch, laid out like ``flat``."""
-        hidden, error = self._forward(around)
-        np.exp(error, out=error)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(error)), classes] -= 1
-        error /= len(error)
-        back = (error @ self.output.T) * (1 - hidden**2)
-        one = np.eye(CLASSES + 1, dtype=np.float32)
-        inputs = [one[around[:, k]].T @ back for k in range(around.shape[1])]
-        return np.concatenate([*(x.ravel() for x in inputs), (hidden.T @ error).ravel(), error.sum(axis=0)])
+        hidden, base = self._hidden(around), self.lexicon.base
+        back, weights, outputs = np.zeros_like(hidden), [], []
+        for digit in range(DIGITS):
+            weight, error = self._scores(hidden, digits, digit)
+            np.exp(error, out=error)
+            error /= error.sum(axis=1, keepdims=True)
+            error[np.arange(len(error)), digits[:, digit]] -= 1
+            error /= len(error)
+            outputs.append(((hidden * weight).T @ error).ravel())
+            own = error @ self.outputs[digit].T
+            back += own * weight
+            own *= hidden
+            weights += [_summed(own, digits[:, before], base).ravel() for later, before in self.EARLIER if later == digit]
+        back *= 1 - hidden**2
+        return np.concatenate([_summed(back, around, base + 1).ravel(), *weights, *outputs])
 
 
 class _Trainer:
     """Adam steps on a network of one's own."""
 
-    def __init__(self, start: np.ndarray):
-        self.network, self.step = Network(start.copy()), 0
+    def __init__(self, start: np.ndarray, lexicon: Lexicon):
+        self.network, self.step = Network(start.copy(), lexicon), 0
         self.moment, self.square = np.zeros_like(self.network.flat), np.zeros_like(self.network.flat)
 
-    def learn(self, around: np.ndarray, classes: np.ndarray, rate: float = 0.01) -> None:
+    def learn(self, around: np.ndarray, digits: np.ndarray, rate: float = 0.01) -> None:
         self.step += 1
-        slope = self.network.gradient(around, classes)
+        slope = self.network.gradient(around, digits)
         self.moment += 0.1 * (slope - self.moment)
         self.square += 0.01 * (slope**2 - self.square)
         scale = np.sqrt(self.square / (1 - 0.99**self.step)) + 1e-6
@@ -163,20 +242,21 @@ def _mean(group: pa.Table) -> pa.Table:
 
 def train(docs: DataFrame, vocab: Vocabulary, rounds: int = ROUNDS) -> Network:
     """Train on every word of ``docs`` once, a share of the documents in each round."""
-    network = Network.start()
+    lexicon = vocab.lexicon
+    network = Network.start(lexicon)
     for turn in range(rounds):
         start = network.flat
 
         def rows(batches: Iterator[pa.RecordBatch], start: np.ndarray = start) -> Iterator[pa.RecordBatch]:
-            trainer, seen, mixed = _Trainer(start), 0, np.random.default_rng(1)
+            trainer, seen, mixed = _Trainer(start, lexicon), 0, np.random.default_rng(1)
             for batch in batches:
                 for part in words.slices(batch):
-                    _, _, classes, around = gaps(part.column("text"), vocab)
-                    order = mixed.permutation(len(classes))  # neighbouring documents may be alike
+                    _, _, digits, around = gaps(part.column("text"), lexicon)
+                    order = mixed.permutation(len(digits))  # neighbouring documents may be alike
                     for at in range(0, len(order), BATCH):
                         chosen = order[at : at + BATCH]
-                        trainer.learn(around[chosen], classes[chosen])
-                    seen += len(classes)
+                        trainer.learn(around[chosen], digits[chosen])
+                    seen += len(digits)
             if seen:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([seen]), pa.array([trainer.network.flat.tobytes()], pa.binary())], names=["seen", "network"]
@@ -189,35 +269,50 @@ def train(docs: DataFrame, vocab: Vocabulary, rounds: int = ROUNDS) -> Network:
             means = means.withColumn("part", part).groupBy("part").applyInArrow(_mean, "seen long, network binary")
         means = means.toArrow()
         if means.num_rows:
-            network = Network(np.frombuffer(_mean(means)["network"][0].as_py(), np.float32))
+            network = Network(np.frombuffer(_mean(means)["network"][0].as_py(), np.float32), lexicon)
     return network
 
 
 def pseudo_likelihood(docs: DataFrame, vocab: Vocabulary | None = None, network: Network | None = None) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` and ``mean_log_likelihood`` of every whole text.
 
-    ``docs`` needs ``doc_id`` and ``text``. Words ignore case and punctuation.
-    Without a ``vocab`` and ``network``, both are learned from ``docs``. A text
+    ``docs`` needs ``doc_id`` (unique) and ``text``. Words ignore case and
+    punctuation. Without a ``vocab`` and ``network``, both are learned from
+    ``docs``. A word that the vocabulary lacks counts as found once. A text
     without words has a likelihood of 0 and no mean.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     vocab = vocab or vocabulary(docs)
     network = network or train(docs, vocab)
-    weights = network.flat
+    weights, lexicon = network.flat, vocab.lexicon
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trained = Network(weights)
+        """A row for each text, and one without ``n_words`` for each word in a shared place."""
+        trained = Network(weights, lexicon)
         for batch in batches:
             for part in words.slices(batch):
-                owner, number, classes, around = gaps(part.column("text"), vocab)
-                each = trained.log_probabilities(around, classes) + vocab.within[number]
-                counts = np.bincount(owner, minlength=part.num_rows)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(counts), pa.array(np.bincount(owner, each, part.num_rows), pa.float64())],
-                    names=["doc_id", "n_words", "log_likelihood"],
-                )
-
-    scored = docs.mapInArrow(rows, "doc_id long, n_words long, log_likelihood double")
+                found, places, digits, around = gaps(part.column("text"), lexicon)
+                each, owner = trained.log_probabilities(around, digits).astype(np.float64), found.owner()
+                rare = np.flatnonzero(places >= len(lexicon.frequent))
+                each[rare] -= np.log(lexicon.shared[places[rare] - len(lexicon.frequent)])
+                ids = part.column("doc_id")
+                # Any number serves as a text's own word; these spread the rows over all tasks of the join.
+                spread = words.mix(ids.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)).view(np.int64)
+                whole = [ids, pa.array(spread), pa.array(np.diff(found.bounds)), pa.array(np.bincount(owner, each, part.num_rows), pa.float64())]
+                yield pa.RecordBatch.from_arrays(whole, names=names)
+                nothing = pa.nulls(len(rare), pa.int64()), pa.nulls(len(rare), pa.float64())
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(owner[rare])), pa.array(found.hashes[rare].view(np.int64)), *nothing], names=names)
+
+    names = ["doc_id", "word", "n_words", "log_likelihood"]
+    scored = docs.mapInArrow(rows, "doc_id long, word long, n_words long, log_likelihood double")
+    # Words found once add nothing to the sum, nor do those that the table lacks.
+    several = vocab.counts.where((F.col("found") > 1) & (F.col("found") < vocab.least))
+    within = F.when(F.col("n_words").isNull(), F.log(F.coalesce("found", F.lit(1))))
+    scored = (
+        scored.join(several, "word", "left")
+        .groupBy("doc_id")
+        .agg(F.sum("n_words").alias("n_words"), F.sum(F.coalesce("log_likelihood", within)).alias("log_likelihood"))
+    )
     return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 

@@ -1,16 +1,19 @@
 """The document operators against brute-force versions, on small texts made up for the tests."""
 
 import hashlib
+import math
 import os
 import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from sessionrank.llm import byte_bpe, fingerprints, near_dedup, packing, pseudo_likelihood, quality, substring_dedup, toxicity
+from sessionrank.llm import byte_bpe, fingerprints, near_dedup, packing, pseudo_likelihood, quality, substring_dedup, toxicity, words
 
 SCHEMA = "doc_id long, text string, source string, n_words string, kept boolean"  # the last two clash with results
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -193,6 +196,22 @@ def test_pseudo_likelihood_prefers_the_words_in_order(spark, docs, none):
     assert pseudo_likelihood.pseudo_likelihood(docs).count() == len(_texts()) and pseudo_likelihood.pseudo_likelihood(none).count() == 0
 
 
+def test_every_word_keeps_its_own_frequency(spark):
+    texts = [" ".join(f"w{k}" for k in range(i % 7, 300)) + " often" * 50 + f" single{i}" for i in range(200)]
+    vocab = pseudo_likelihood.vocabulary(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    # Made-up strings, of which some agree with "often" in the first 18 bits of their hashes.
+    strings = [f"zq{i}" for i in range(2_000_000)]
+    hashes = words.find_words(pa.array(["often", " ".join(strings)]), "folded").hashes >> np.uint64(46)
+    alike = [strings[i] for i in np.flatnonzero(hashes[1:] == hashes[0])]
+    assert alike
+    rows = [(0, "often"), *((i, text) for i, text in enumerate(alike, 1))]
+    found = {r.doc_id: r.log_likelihood for r in pseudo_likelihood.pseudo_likelihood(spark.createDataFrame(rows, "doc_id long, text string"), vocab, pseudo_likelihood.Network.start(vocab.lexicon)).collect()}
+    total = sum(len(text.split()) for text in texts)
+    assert found[0] == pytest.approx(math.log(200 * 50 / total), abs=0.01)
+    assert all(found[i] < math.log(2 / total) + 1 for i in range(1, len(rows)))
+    assert len(vocab.lexicon.frequent) >= 300
+
+
 def test_digest_of_the_kept_words(spark, tmp_path):
     rows = [(1, " a  b\n"), (2, None)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
