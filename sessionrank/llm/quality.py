@@ -2,8 +2,9 @@
 
 All steps are DataFrame expressions. The first pass counts, for each host, how
 many different texts hold each normalised line. Lines of too many texts are the
-host's boilerplate. The second pass removes them and rejects documents that
-have little else, together with documents that fail simple rules on their own.
+host's boilerplate, and are joined with the documents that hold them. The second
+pass removes them and rejects documents that have little else, together with
+documents that fail simple rules on their own.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from pyspark.sql import functions as F
 from sessionrank.llm import tables
 
 # A line is boilerplate if more than this share of its host's texts hold it, and
-# more than this many. At most lines-per-text / share lines of a host qualify.
-LINE_SHARE = 0.05
-LINE_TEXTS = 50
+# more than this many.
+LINE_SHARE = 0.001
+LINE_TEXTS = 5
 # A document is depleted if less than this share of its words is left.
 WORDS_LEFT = 0.3
 MIN_WORDS = 50
@@ -44,14 +45,19 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.lower(F.btrim(line, F.lit(_WHITE))), _SPACE + "+", " "))
 
 
-def common_lines(docs: DataFrame, share: float = LINE_SHARE, texts: int = LINE_TEXTS) -> DataFrame:
-    """Each host's boilerplate: ``host``, line hashes ``lines``, and ``owners``.
+def _line_hashes(docs: DataFrame) -> DataFrame:
+    """``host``, ``doc_id``, a hash ``copy`` of the text, and the hashes of its different ``lines``."""
+    lines = F.array_distinct(F.transform(_lines(F.col("text")), _line_key))
+    return docs.select("host", "doc_id", F.xxhash64("text").alias("copy"), lines.alias("lines"))
 
-    Copies of a text count once. ``owners`` has a hash of each line with the
-    smallest ``doc_id`` that holds it: that document keeps the line, so no line
-    vanishes from the collection. ``docs`` needs ``doc_id``, ``text`` and ``host``.
+
+def common_lines(seen: DataFrame, share: float = LINE_SHARE, texts: int = LINE_TEXTS) -> DataFrame:
+    """Each host's boilerplate: ``host``, the line's hash ``line``, and ``first``.
+
+    Copies of a text count once. ``first`` is the smallest ``doc_id`` that holds
+    the line: that document keeps it, so no line vanishes from the collection.
+    ``seen`` has the line hashes of every document.
     """
-    seen = docs.select("host", "doc_id", F.xxhash64("text").alias("copy"), F.array_distinct(F.transform(_lines(F.col("text")), _line_key)).alias("lines"))
     sizes = seen.groupBy("host").agg(F.count_distinct("copy").alias("texts"))
     found = (
         seen.select("host", "doc_id", "copy", F.explode("lines").alias("line"))
@@ -61,12 +67,7 @@ def common_lines(docs: DataFrame, share: float = LINE_SHARE, texts: int = LINE_T
         .agg(F.count("*").alias("found"), F.min("doc_id").alias("first"))
         .where(F.col("found") > texts)
     )
-    return (
-        found.join(sizes, "host")
-        .where(F.col("found") > share * F.col("texts"))
-        .groupBy("host")
-        .agg(F.collect_list("line").alias("lines"), F.collect_list(F.xxhash64("line", "first")).alias("owners"))
-    )
+    return found.join(sizes, "host").where(F.col("found") > share * F.col("texts")).select("host", "line", "first")
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -140,23 +141,20 @@ def keep_good(docs: DataFrame, host: str = "source") -> DataFrame:
 
 
 def _assessed(docs: DataFrame, host: str) -> DataFrame:
-    docs = docs.select(
-        F.struct("*").alias("row"),
-        F.col("doc_id"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-    )
+    docs = docs.select(F.struct("*").alias("row"), "doc_id")
+    text = F.coalesce(F.col("row.text").cast("string"), F.lit("")).alias("text")
+    hosts = F.coalesce(F.col(f"row.`{host}`").cast("string"), F.lit("")).alias("host")
+    seen = tables.stored(_line_hashes(docs.select("doc_id", text, hosts)), "line-hashes")
     # Stored first, so that its size is known and decides how it is joined.
-    common = tables.stored(common_lines(docs), "common-lines")
-    docs = docs.join(common, "host", "left").withColumn("words", _words(F.col("text")))
+    common = tables.stored(common_lines(seen), "common-lines")
+    lines = seen.select("host", "doc_id", F.explode("lines").alias("line")).join(common, ["host", "line"])
+    cut = lines.where(F.col("doc_id") != F.col("first")).groupBy("doc_id").agg(F.collect_set("line").alias("cut"))
+    docs = docs.join(cut, "doc_id", "left").select("row", "doc_id", "cut", text)
+    docs = docs.withColumn("words", _words(F.col("text")))
     docs = docs.withColumn("n_repeat_words", _repeated_words(F.col("words")))
 
-    def stays(line: Column) -> Column:
-        key = _line_key(line)
-        return ~F.array_contains("lines", key) | F.array_contains("owners", F.xxhash64(key, F.col("doc_id")))
-
-    left = F.array_join(F.filter(F.split("text", "\n"), stays), "\n")
-    docs = docs.withColumn("kept_text", F.when(F.col("lines").isNull(), F.col("text")).otherwise(left))
+    left = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("cut", _line_key(line))), "\n")
+    docs = docs.withColumn("kept_text", F.when(F.col("cut").isNull(), F.col("text")).otherwise(left))
     docs = docs.withColumn("whole_lines", _lines(F.col("text")))
     n_words = F.size("words").cast("long")
     figures = docs.select(

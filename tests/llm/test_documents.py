@@ -115,6 +115,13 @@ def test_boilerplate_goes_but_for_its_first_document(spark):
     assert not any(result[300 + i].kept for i in range(3))
 
 
+def test_a_footer_goes_from_a_small_share_of_a_host(spark):
+    own = [" ".join(f"t{i}w{k}" for k in range(60)) for i in range(1_000)]
+    rows = [(i, f"{text}\nRead more" if i % 50 == 0 else f"{text}\nThe end" if i < 5 else text, "h") for i, text in enumerate(own)]
+    result = {r.doc_id: r for r in quality.assess(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(result[i].kept and result[i].kept_text == (rows[i][1] if i < 50 else own[i]) for i in range(1_000))
+
+
 def test_byte_bpe_is_that_of_the_library(docs, none):
     ranks = byte_bpe.read_ranks(f"{FOLDER}/byte_bpe_multi_50k.tiktoken")
     library = tiktoken.Encoding("x", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
