@@ -34,8 +34,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place them in training sequences."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Tokenize the documents and place their token ids in training sequences."""
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep_ids=True)
 
 
 STAGES = [
@@ -48,7 +48,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of ``sf_dir``; return the packed pieces."""
+    """Apply all stages to the ``documents`` table of ``sf_dir``; return the packed pieces with their token ids."""
     docs = tables.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = tables.stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))

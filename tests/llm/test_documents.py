@@ -13,6 +13,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sessionrank.llm import byte_bpe, fingerprints, near_dedup, packing, pseudo_likelihood, quality, substring_dedup, toxicity, words
 
 SCHEMA = "doc_id long, text string, source string, n_words string, kept boolean"  # the last two clash with results
@@ -146,6 +147,10 @@ def test_packed_pieces_hold_all_ids(docs, none):
     assert packing.pack_documents(none, path).count() == 0
 
 
+def test_the_pipeline_returns_token_ids(spark, docs):
+    assert all(len(p.ids) == p.length for p in corpus_pipeline.pack_sequences(spark, docs, "").collect())
+
+
 def test_local_search_empties_sequences():
     draw = random.Random(1)
     packer = packing._Packer([draw.randint(300, 1200) for _ in range(3_000)], 2048)
