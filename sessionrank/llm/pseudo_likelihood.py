@@ -182,19 +182,18 @@ class Network:
                 before = before * self.lexicon.base + digits[:, earlier]
         scores = (hidden * weight) @ self.outputs[digit]
         scores += self.lexicon.usual[digit].take(before, axis=0, mode="clip")
-        scores -= scores.max(axis=1, keepdims=True)
-        return weight, scores
+        return weight, np.clip(scores, -80, 80, out=scores)  # so that no power leaves the range of its type
 
     def log_probabilities(self, around: np.ndarray, digits: np.ndarray) -> np.ndarray:
         """Log probability of each word's place between its neighbours."""
-        found = np.zeros(len(digits), np.float32)
+        found, one = np.zeros(len(digits), np.float32), np.ones(self.lexicon.base, np.float32)
         for start in range(0, len(digits), BATCH):
             part = slice(start, start + BATCH)
             hidden = self._hidden(around[part])
             for digit in range(DIGITS):
                 _, scores = self._scores(hidden, digits[part], digit)
                 chosen = scores[np.arange(len(scores)), digits[part, digit]]
-                found[part] += chosen - np.log(np.exp(scores, out=scores).sum(axis=1))
+                found[part] += chosen - np.log(np.exp(scores, out=scores) @ one)
         return found
 
     def gradient(self, around: np.ndarray, digits: np.ndarray) -> np.ndarray:
@@ -204,9 +203,8 @@ class Network:
         for digit in range(DIGITS):
             weight, error = self._scores(hidden, digits, digit)
             np.exp(error, out=error)
-            error /= error.sum(axis=1, keepdims=True)
-            error[np.arange(len(error)), digits[:, digit]] -= 1
-            error /= len(error)
+            error *= 1 / (len(error) * (error @ np.ones((base, 1), np.float32)))
+            error[np.arange(len(error)), digits[:, digit]] -= 1 / len(error)
             outputs.append(((hidden * weight).T @ error).ravel())
             own = error @ self.outputs[digit].T
             back += own * weight
