@@ -82,32 +82,28 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Number of words in three-word windows found twice or more.
 
-    Each window's hash and position share one number, with as many bits for the
-    position as the text needs. In sorted order, equal windows are neighbours.
+    Windows are sorted by their hash, so equal ones are neighbours.
     """
 
-    def windows(words: Column, low: Column) -> Column:
+    def windows(words: Column) -> Column:
         def window(i: Column) -> Column:
-            key = F.xxhash64(*(F.get(words, i + k) for k in range(3)))
-            return key.bitwiseAND(F.bitwise_not(low)).bitwiseOR(i.cast("long"))
+            return F.struct(F.xxhash64(*(F.get(words, i + k) for k in range(3))).alias("key"), i.alias("at"))
 
         return F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
 
-    def places(windows: Column, low: Column) -> Column:
+    def places(windows: Column) -> Column:
         def again(value: Column, i: Column) -> Column:
-            before, after = (F.get(windows, i + k).bitwiseOR(low) == value.bitwiseOR(low) for k in (-1, 1))
+            before, after = (F.get(windows, i + k)["key"] == value["key"] for k in (-1, 1))
             return F.coalesce(before, F.lit(False)) | F.coalesce(after, F.lit(False))
 
-        return F.sort_array(F.transform(F.filter(windows, again), lambda value: value.bitwiseAND(low)))
+        return F.sort_array(F.transform(F.filter(windows, again), lambda value: value["at"]))
 
     def covered(places: Column) -> Column:
         each = F.transform(places, lambda at, i: F.least(F.lit(3), F.coalesce(F.get(places, i + 1) - at, F.lit(3))))
         return F.aggregate(each, F.lit(0).cast("long"), lambda a, b: a + b)
 
     def counted(words: Column) -> Column:
-        bits = F.length(F.bin(F.size(words)))
-        low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-        return _with(low, lambda low: _with(windows(words, low), lambda found: _with(places(found, low), covered)))
+        return _with(windows(words), lambda found: _with(places(found), covered))
 
     return _with(words, lambda words: F.when(F.size(words) >= 3, counted(words)).otherwise(F.lit(0).cast("long")))
 

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -107,6 +108,31 @@ def test_quality_figures(docs, none):
     assert quality.assess(none).count() == 0 and quality.keep_good(docs).columns == docs.columns
 
 
+def _eight_bytes(seed, value):
+    """The eight bytes whose 64-bit xxHash from ``seed`` is ``value``."""
+    size, one, two, three, four, five = 2**64, *(0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5)
+    value ^= value >> 32
+    value = value * pow(three, -1, size) % size
+    value ^= value >> 29 ^ value >> 58
+    value = value * pow(two, -1, size) % size
+    value ^= value >> 33
+    value = (value - four) * pow(one, -1, size) % size
+    value = (value >> 27 | value << 37) % size ^ (seed + five + 8) % size
+    value = value * pow(one, -1, size) % size
+    return ((value >> 31 | value << 33) * pow(two, -1, size) % size).to_bytes(8, "little")
+
+
+def test_windows_with_almost_equal_hashes_are_not_repeats(spark):
+    first = spark.range(1).select(F.xxhash64(*map(F.lit, "abc"))).first()[0] % 2**64
+    seeds = spark.range(100_000).select(F.concat(F.lit("n"), "id"), F.xxhash64(F.lit("d"), F.concat(F.lit("n"), "id"))).collect()
+    # A made-up word that gives its window the hash of "a b c" but for the last bit.
+    found = ((middle, _eight_bytes(seed % 2**64, first ^ 1)) for middle, seed in seeds)
+    middle, last = next((middle, last.decode()) for middle, last in found if all(32 < byte < 127 for byte in last))
+    docs = spark.createDataFrame([(1, f"a b c d {middle} {last}", "h")], "doc_id long, text string, source string")
+    assert docs.select(F.xxhash64(F.lit("d"), F.lit(middle), F.lit(last))).first()[0] % 2**64 == first ^ 1
+    assert quality.assess(docs).first().n_repeat_words == 0
+
+
 def test_boilerplate_goes_but_for_its_first_document(spark):
     own = [" ".join(f"t{i}w{k}" for k in range(60)) for i in range(300)]
     rows = [(i, f"{text}\n{'Subscribe' if i % 2 else ' SUBSCRIBE '}  to us" if i < 200 else text, "h") for i, text in enumerate(own)]
