@@ -6,7 +6,8 @@ the emptiest sequence and exchanges its pieces for smaller ones of other
 underfull sequences (one for one, two for one, one for two) or moves them there.
 Every exchange makes a fuller sequence fuller and so increases the sum of
 squared fills, until the emptiest sequence has nothing left. It stops when a
-group uses as few sequences as its tokens need, or when no exchange helps.
+group uses as few sequences as its tokens need, or when it has tried to empty
+every underfull sequence.
 """
 
 from __future__ import annotations
@@ -32,8 +33,6 @@ END_OF_DOCUMENT = 0
 # Pieces packed together. A group wastes less than one sequence at best, so
 # larger groups waste less; this many pack in seconds and a few megabytes.
 GROUP_PIECES = 20_000
-# The search ends when so many sequences in turn could not be emptied.
-STUCK = 200
 
 
 def _pieces(vocabulary: str, capacity: int, keep_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -138,15 +137,15 @@ class _Packer:
     def parcels(self, at: int) -> Iterator[tuple[int, ...]]:
         """What a sequence can give in one exchange: nothing, a piece, or two. Equal lengths count once."""
         yield ()
-        distinct = {self.lengths[i]: i for i in self.bins[at]}
-        for piece in distinct.values():
-            yield (piece,)
-        seen = set()
-        for pair in combinations(self.bins[at][:64], 2):
-            key = frozenset(map(self.lengths.__getitem__, pair)), self.size(pair)
-            if key not in seen:
-                seen.add(key)
-                yield pair
+        alike: dict[int, list[int]] = {}
+        for piece in self.bins[at]:
+            alike.setdefault(self.lengths[piece], []).append(piece)
+        for pieces in alike.values():
+            yield (pieces[0],)
+            if len(pieces) > 1:
+                yield (pieces[0], pieces[1])
+        for one, other in combinations(alike.values(), 2):
+            yield (one[0], other[0])
 
     def size(self, parcel: tuple[int, ...]) -> int:
         return sum(self.lengths[i] for i in parcel)
@@ -172,7 +171,6 @@ class _Packer:
                 size = self.size(parcel)
                 offers.append((size + self.space[at], size, at, 0, parcel))
         offers.sort()
-        failures = 0
         while order and surplus > 0:
             out = order.pop()
             version[out] += 1  # its own offers no longer count
@@ -183,12 +181,8 @@ class _Packer:
                 offer(found)
             if self.bins[out]:
                 offer(out)  # it has more room now, for those still to come
-                failures += 1
-                if failures == STUCK:
-                    return
             else:
                 surplus -= 1
-                failures = 0
 
     def _exchange(self, out: int, offers: list, version: list[int]) -> int | None:
         """Make the exchange that leaves another sequence fullest; return that sequence."""

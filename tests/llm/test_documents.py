@@ -188,6 +188,13 @@ def test_local_search_empties_sequences():
     assert all(packer.size(pieces) <= 2048 for pieces in after)
 
 
+def test_a_sequence_offers_all_pairs_of_lengths():
+    packer = packing._Packer([1] * 70 + [5, 7, 7], 2048)
+    packer.bins = [list(range(73))]
+    pairs = sorted(tuple(sorted(packer.lengths[i] for i in parcel)) for parcel in packer.parcels(0) if len(parcel) == 2)
+    assert pairs == [(1, 1), (1, 5), (1, 7), (5, 7), (7, 7)]
+
+
 def test_fingerprints(docs, none):
     # In so small a collection, all terms found twice are the lexicon.
     found = dict(fingerprints.fingerprint(docs, fingerprints.band_lexicon(docs, 0, 1)).collect())
