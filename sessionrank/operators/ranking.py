@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionrank import schema as S
-from sessionrank.functions.columns import user_order
+from sessionrank.functions.columns import user_id_as_long, user_order
 
 RANK = "rank"
 
@@ -40,6 +40,14 @@ def _is_text(df: DataFrame, column: str) -> bool:
     return df.schema[column].dataType.typeName() == "string"
 
 
+def _comparable(df: DataFrame, user: str, column: str) -> Column:
+    """``column`` as a value that compares like the user ids of ``df`` are ordered."""
+    if not _is_text(df, user):
+        return F.col(column)
+    number = user_id_as_long(column)
+    return F.struct(number.isNull(), number, F.col(column))
+
+
 def leaderboard_order(df: DataFrame, score: str = S.SESSION_COUNT, user: str = S.USER) -> list[Column]:
     """Score descending, then the user tie-break (integer reading of text ids first)."""
     return [F.col(score).desc(), *user_order(user, numeric_text=_is_text(df, user))]
@@ -98,6 +106,35 @@ def top_n_with_ties(
     return df.join(ranks, same).select(*df.columns, RANK)
 
 
+def ranks_of(
+    df: DataFrame,
+    chosen: DataFrame,
+    group: Sequence[str] = (S.PLATFORM,),
+    score: str = S.SESSION_COUNT,
+    user: str = S.USER,
+    rank: str = RANK,
+    parts: int = TOP_N_BUCKETS,
+) -> DataFrame:
+    """The rank of a few ``chosen`` users among all users of their group, ties by user.
+
+    A rank is one plus the users with a higher score, taken from a running sum over the
+    number of users per score, plus those with the same score and a smaller id. The
+    latter are counted in ``parts`` by a hash of the user, so neither a large group nor
+    a very common score ends up in one task. Users who are not in ``df`` give no row.
+    """
+    keys = [*group, user]
+    per_score = df.groupBy(*group, score).agg(F.count(F.lit(1)).alias("_users"))
+    higher = Window.partitionBy(*group).orderBy(F.col(score).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = per_score.select(*group, score, F.coalesce(F.sum("_users").over(higher), F.lit(0)).alias("_ahead"))
+    found = chosen.select(*keys).join(df.select(*keys, score), keys).join(ahead, [*group, score])
+    part = F.pmod(F.xxhash64(F.col(user)), F.lit(parts)).alias("_part")
+    asked = found.select(*group, score, F.col(user).alias("_asked"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).cast("bigint").alias("_part"))
+    tied = df.select(*group, score, user, part).join(asked, [*group, score, "_part"])
+    tied = tied.where(_comparable(df, user, user) < _comparable(df, user, "_asked")).groupBy(*group, F.col("_asked").alias(user)).agg(F.count(F.lit(1)).alias("_tied"))
+    position = (F.col("_ahead") + F.coalesce(F.col("_tied"), F.lit(0)) + 1).cast("bigint")
+    return found.join(tied, keys, "left").select(*keys, position.alias(rank))
+
+
 def top_n(df: DataFrame, n: int, score: str = S.SESSION_COUNT, user: str = S.USER) -> DataFrame:
     """The ``n`` best rows of the whole frame (planned as a distributed take-ordered)."""
     _check_n(n)

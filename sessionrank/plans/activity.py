@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sessionrank import schema as S
 from sessionrank.operators import cleaning, dedupe, quality, ranking, sessions, synthetic
+from sessionrank.operators.joins import broadcast_if_small
 from sessionrank.session import run_dir, table_path
 from sessionrank.sinks import writers
 from sessionrank.sources.tables import read_activity
@@ -131,32 +132,53 @@ WHERE now.rank <= 3
 
 
 def monthly_top_users(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
-    """Per month and platform the top ``n`` users, each with their rank of the month before.
-
-    The earlier rank is one plus the number of users who were ahead then. Only
-    the few users on a board are compared with their platform's earlier counts,
-    so no task sorts a whole platform.
-    """
+    """Per month and platform the top ``n`` users, each with their rank of the month before."""
     rows = cleaning.clean(activity(spark, tables_dir)).where(F.col(S.TIME).isNotNull())
-    rows = rows.withColumn("month", F.trunc(S.TIME, "month"))
     place = ["month", S.PLATFORM]
-    counts = rows.groupBy(*place, S.USER).agg(F.count_distinct(S.SESSION).alias(S.SESSION_COUNT))
+    counts = sessions.session_counts(rows.withColumn("month", F.trunc(S.TIME, "month")), [*place, S.USER])
     top = ranking.top_n_per_group(counts, n, group=place, keep_rank=True).withColumn("rank", F.col("rank").cast("bigint"))
-    following = counts.withColumn("month", F.add_months("month", 1)).withColumnRenamed(S.SESSION_COUNT, "_score")
-    known = top.select(*place, S.USER).join(following, [*place, S.USER])
-    ahead = (F.col("o._score") > F.col("k._score")) | (
-        (F.col("o._score") == F.col("k._score")) & (F.col(f"o.{S.USER}") < F.col(f"k.{S.USER}"))
-    )
-    same = [F.col(f"o.{c}") == F.col(f"k.{c}") for c in place]
-    earlier = (
-        following.alias("o")
-        .join(known.alias("k"), [*same, ahead], "right")
-        .groupBy(*[F.col(f"k.{c}").alias(c) for c in (*place, S.USER)])
-        .agg((F.count(f"o.{S.USER}") + 1).alias("previous_rank"))
-    )
+    following = counts.withColumn("month", F.add_months("month", 1))
+    earlier = ranking.ranks_of(following, top.select(*place, S.USER), place, rank="previous_rank")
     return top.join(earlier, [*place, S.USER], "left").select(*place, S.USER, S.SESSION_COUNT, "rank", "previous_rank")
 
 
+ACTION_COLUMNS = {"logins": "login", "logouts": "logout", "views": "view", "clicks": "click", "purchases": "purchase"}
+
+TOP_USER_PROFILES_SQL = f"""
+SELECT platform, user_id, session_count, COUNT(*) AS actions,
+       {", ".join(f"COUNT(*) FILTER (activity_type = '{kind}') AS {name}" for name, kind in ACTION_COLUMNS.items())},
+       COUNT(*) FILTER (activity_type IS NULL OR activity_type NOT IN ({", ".join(f"'{k}'" for k in ACTION_COLUMNS.values())})) AS other_actions,
+       COUNT(DISTINCT CAST(activity_time AS DATE)) AS active_days, MIN(activity_time) AS first_time, MAX(activity_time) AS last_time
+FROM ({CLEAN_ROWS_SQL}) JOIN ({TOP_50_USERS_PER_PLATFORM_SQL}) USING (platform, user_id)
+GROUP BY platform, user_id, session_count
+"""
+
+
+def top_user_profiles(spark: SparkSession, tables_dir: str, n: int = 50, output: str | None = None) -> DataFrame:
+    """The leaderboard explained: what each platform's top ``n`` users did, and when.
+
+    All clean rows of a user on the platform count, repeated ones each time. Actions of
+    no known type are ``other_actions``; days and times ignore rows without a time.
+    The few winners are found from the keys alone and stored; a second scan then keeps
+    only their rows before anything is shuffled.
+    """
+    table = activity(spark, tables_dir)
+    path = output or run_dir(spark, "top_user_profiles")
+    writers.write_table(leaderboard(table, n), path)
+    winners = spark.read.schema(LEADERBOARD_SCHEMA).parquet(path)
+    rows = cleaning.clean(table).join(broadcast_if_small(winners), [S.PLATFORM, S.USER])
+    known = {name: F.count_if(F.col(S.TYPE) == kind).alias(name) for name, kind in ACTION_COLUMNS.items()}
+    other = F.count_if(~F.coalesce(F.col(S.TYPE).isin(*ACTION_COLUMNS.values()), F.lit(False)))
+    return rows.groupBy(S.PLATFORM, S.USER, S.SESSION_COUNT).agg(
+        F.count(F.lit(1)).alias("actions"),
+        *known.values(),
+        other.alias("other_actions"),
+        F.count_distinct(F.to_date(S.TIME)).alias("active_days"),
+        F.min(S.TIME).alias("first_time"),
+        F.max(S.TIME).alias("last_time"),
+    )
+
+
 LEADERBOARD_ORDERED_SQL = f"""
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY platform DESC, session_count DESC, user_id) AS BIGINT) AS position,
        platform, user_id, session_count
@@ -325,13 +347,3 @@ def approx_top_users_per_platform(spark: SparkSession, tables_dir: str, n: int =
     """Top ``n`` users per platform ranked by estimated distinct sessions (one shuffle fewer)."""
     counts = approx_sessions_per_platform_user(spark, tables_dir)
     return ranking.top_n_per_group(counts, n, score=S.APPROX_SESSION_COUNT)
-
-
-def generate_activity(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """A synthetic activity table as large as the stored one, over as many users.
-
-    Its size follows the activity table, so it grows with the data.
-    """
-    source = activity(spark, tables_dir)
-    shape = source.agg(F.count(F.lit(1)).alias("rows"), F.max(S.USER).alias("users")).first()
-    return synthetic.generate_activity(spark, int(shape["rows"]), max(int(shape["users"] or 1), 1), seed)

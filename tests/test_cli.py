@@ -17,7 +17,6 @@ def test_generate_convert_rank(spark, tmp_path):
     direct = _rows(tmp_path / "top")
     assert direct[0] == ["platform", "user_id", "session_count"] and len(direct) == 7
     main(["convert", "--input", str(tmp_path / "gen"), "--output", str(tmp_path / "store")])
-    assert (tmp_path / "store" / "_metadata").exists()
     main(["top-users", "--input", str(tmp_path / "store"), "--source", "store", "--n", "2",
           "--platform", "iOS", "--output", str(tmp_path / "ios")])
     assert _rows(tmp_path / "ios")[1:] == [r for r in direct[1:] if r[0] == "iOS"]

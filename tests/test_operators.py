@@ -215,7 +215,8 @@ def test_plans_stay_in_the_jvm_and_push_down(spark, small_dir):
     plan = A.leaderboard(A.activity(spark, small_dir), 3)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     ties = A.top_users_with_ties(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in ties and "rank(" in ties
+    # Only the best rows are ranked; rows tied at the cut find their rank by a join.
+    assert "WindowGroupLimit" in ties and " rank(" not in ties and "Join" in ties
     assert "ReadSchema: struct<user_id:bigint,session_id:string,platform:string>" in plan
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(session_id), IsNotNull(platform)" in plan
     for df in (A.dedupe_sessions(spark, small_dir), A.cleaning_report(spark, small_dir), A.shared_session_ids(spark, small_dir)):
