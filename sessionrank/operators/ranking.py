@@ -128,7 +128,7 @@ def ranks_of(
     ahead = per_score.select(*group, score, F.coalesce(F.sum("_users").over(higher), F.lit(0)).alias("_ahead"))
     found = chosen.select(*keys).join(df.select(*keys, score), keys).join(ahead, [*group, score])
     part = F.pmod(F.xxhash64(F.col(user)), F.lit(parts)).alias("_part")
-    asked = found.select(*group, score, F.col(user).alias("_asked"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).cast("bigint").alias("_part"))
+    asked = found.select(*group, score, F.col(user).alias("_asked"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))).alias("_part"))
     tied = df.select(*group, score, user, part).join(asked, [*group, score, "_part"])
     tied = tied.where(_comparable(df, user, user) < _comparable(df, user, "_asked")).groupBy(*group, F.col("_asked").alias(user)).agg(F.count(F.lit(1)).alias("_tied"))
     position = (F.col("_ahead") + F.coalesce(F.col("_tied"), F.lit(0)) + 1).cast("bigint")

@@ -115,17 +115,38 @@ FILE_REPORT_SCHEMA = T.StructType(
 FAULT_CODES = {L.UNBALANCED_QUOTE: 1, L.FIELD_COUNT: 2, L.BAD_TIMESTAMP: 3}
 
 
-def file_report(lines_df: DataFrame) -> DataFrame:
+STAGED_SCHEMA = T.StructType(
+    [
+        *[QUARANTINE_SCHEMA[c] for c in (S.FILE_NAME, S.LINE_NO)],
+        *S.TEXT_ACTIVITY_SCHEMA.fields,
+        T.StructField(L.LINE_FAULT, T.IntegerType()),
+    ]
+)
+
+
+def with_fault_codes(parsed: DataFrame) -> DataFrame:
+    """Every data line's values and the code of its first fault, null if it has none."""
+    codes = F.create_map(*[x for k, v in FAULT_CODES.items() for x in (F.lit(k), F.lit(v))])
+    return parsed.select(*INGEST_COLUMNS, codes[F.col(L.LINE_FAULT)].alias(L.LINE_FAULT)).select(*STAGED_SCHEMA.names)
+
+
+def stage_lines(lines_df: DataFrame, path: str) -> DataFrame:
+    """Parse every data line once and store it at ``path``, to decide later which files count."""
+    writers.write_table(with_fault_codes(L.parse_lines(lines_df)), path)
+    return lines_df.sparkSession.read.schema(STAGED_SCHEMA).parquet(path)
+
+
+def file_report(lines_df: DataFrame, staged: DataFrame | None = None) -> DataFrame:
     """Per file: loaded, rows_loaded, first_bad_line and reason, all-or-nothing per file.
 
     A data line is bad for an unbalanced quote, a wrong field count or a bad
-    timestamp; a file loads if it is usable and has no bad line.
+    timestamp; a file loads if it is usable and has no bad line. ``staged``
+    spares a second parse where the lines are stored already.
     """
-    parsed = L.parse_lines(lines_df)
-    fault_code = F.create_map(*[x for k, v in FAULT_CODES.items() for x in (F.lit(k), F.lit(v))])[F.col(L.LINE_FAULT)]
-    per_file = parsed.groupBy(S.FILE_NAME).agg(
+    coded = staged if staged is not None else with_fault_codes(L.parse_lines(lines_df))
+    per_file = coded.groupBy(S.FILE_NAME).agg(
         F.count(F.lit(1)).alias("_data_lines"),
-        F.min(F.col(S.LINE_NO) * 4 + fault_code).alias("_first"),
+        F.min(F.col(S.LINE_NO) * 4 + F.col(L.LINE_FAULT)).alias("_first"),
     )
     headers = L.file_headers(lines_df).select(S.FILE_NAME, L.USABLE)
     joined = headers.join(per_file, S.FILE_NAME, "full_outer")
@@ -148,18 +169,22 @@ def file_report(lines_df: DataFrame) -> DataFrame:
 def fail_fast_ingest_csv(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Load each landed file all or nothing and report per file.
 
-    Rows of loaded files are written as a Parquet table under ``output``;
-    a refused file writes nothing. Returns the per-file report.
+    Every line is parsed once and staged under ``output``. The report is then the
+    list of published files: :func:`loaded_rows` shows the rows of loaded files
+    only, and before it is written there are none. Returns the report.
     """
     source = lines(spark, tables_dir)
     path = output or run_dir(spark, "fail_fast_ingest_csv")
-    report_path = f"{path}/report"
-    writers.write_table(file_report(source), report_path)
-    report = spark.read.schema(FILE_REPORT_SCHEMA).parquet(report_path)
-    loaded = report.where(F.col("loaded")).select(S.FILE_NAME)
-    rows = lenient_rows(L.parse_lines(source)).join(broadcast_if_small(loaded), S.FILE_NAME, "left_semi")
-    writers.write_table(rows, f"{path}/rows")
-    return report
+    staged = stage_lines(source, f"{path}/staged")
+    writers.write_table(file_report(source, staged), f"{path}/report")
+    return spark.read.schema(FILE_REPORT_SCHEMA).parquet(f"{path}/report")
+
+
+def loaded_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of the files that :func:`fail_fast_ingest_csv` loaded at ``path``."""
+    loaded = spark.read.schema(FILE_REPORT_SCHEMA).parquet(f"{path}/report").where("loaded").select(S.FILE_NAME)
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{path}/staged")
+    return staged.join(broadcast_if_small(loaded), S.FILE_NAME, "left_semi").select(*INGEST_COLUMNS)
 
 
 def load_file_fail_fast(spark: SparkSession, lines_df: DataFrame, file_name: str) -> DataFrame:
@@ -254,16 +279,15 @@ def top_users_from_lines(lines_df: DataFrame, n: int, output: str, platforms: Se
     return _write_board(lines_df.sparkSession, csv_leaderboard(rows, n), output)
 
 
-def strict_offender(lines_df: DataFrame) -> tuple[str, int, str] | None:
+def strict_offender(lines_df: DataFrame, staged: DataFrame) -> tuple[str, int, str] | None:
     """The first unusable file or malformed line, by file name then line, if any."""
     headers = L.file_headers(lines_df)
     unusable = headers.where(~F.col(L.USABLE)).select(
         S.FILE_NAME, F.lit(1).cast("bigint").alias(S.LINE_NO), F.lit(L.MISSING_COLUMN).alias("problem")
     )
-    bad = (
-        L.parse_lines(lines_df)
-        .where(F.col(L.LINE_FAULT).isin(L.UNBALANCED_QUOTE, L.FIELD_COUNT))
-        .select(S.FILE_NAME, S.LINE_NO, F.col(L.LINE_FAULT).alias("problem"))
+    problem = F.col(L.LINE_FAULT)
+    bad = staged.where(problem.isin(FAULT_CODES[L.UNBALANCED_QUOTE], FAULT_CODES[L.FIELD_COUNT])).select(
+        S.FILE_NAME, S.LINE_NO, F.when(problem == FAULT_CODES[L.FIELD_COUNT], L.FIELD_COUNT).otherwise(L.UNBALANCED_QUOTE).alias("problem")
     )
     first = unusable.unionByName(bad).orderBy(S.FILE_NAME, S.LINE_NO).limit(1).collect()
     return (first[0][S.FILE_NAME], first[0][S.LINE_NO], first[0]["problem"]) if first else None
@@ -275,13 +299,14 @@ def strict_leaderboard(lines_df: DataFrame, n: int = 3) -> DataFrame:
     Raises :class:`MalformedInputError` naming the first offending file and
     line (by file name, then line number) before any result is computed.
     """
-    offender = strict_offender(lines_df)
+    staged = stage_lines(lines_df, run_dir(lines_df.sparkSession, "strict_leaderboard"))
+    offender = strict_offender(lines_df, staged)
     if offender is not None:
         file_name, line_no, problem = offender
         if problem == L.MISSING_COLUMN:
             raise MalformedInputError(f"{file_name}: header lacks a required column")
         raise MalformedInputError(f"{file_name}: line {line_no}: {problem}")
-    return csv_leaderboard(L.well_formed(L.parse_lines(lines_df)), n)
+    return csv_leaderboard(staged, n)
 
 
 def top_users_csv_strict(spark: SparkSession, tables_dir: str, n: int = 3, output: str | None = None) -> DataFrame:

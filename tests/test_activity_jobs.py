@@ -6,6 +6,7 @@ import pytest
 from table_helpers import rows_of, sql_rows
 
 from sessionrank.plans import activity as A
+from sessionrank.plans import audience
 
 CASES = [
     ("top_users_per_platform", A.top_users_per_platform, A.TOP_USERS_PER_PLATFORM_SQL),
@@ -21,6 +22,10 @@ CASES = [
     ("top_users_normalized", A.top_users_normalized, A.TOP_USERS_NORMALIZED_SQL),
     ("shared_session_ids", A.shared_session_ids, A.SHARED_SESSION_IDS_SQL),
     ("cleaning_report", A.cleaning_report, A.CLEANING_REPORT_SQL),
+    ("top_user_profiles", A.top_user_profiles, A.TOP_USER_PROFILES_SQL),
+    ("user_retention", audience.user_retention, audience.USER_RETENTION_SQL),
+    ("rolling_active_users", audience.rolling_active_users, audience.ROLLING_ACTIVE_USERS_SQL),
+    ("purchase_funnel", audience.purchase_funnel, audience.PURCHASE_FUNNEL_SQL),
     ("export_activity_csv", A.export_activity_csv, "SELECT * FROM activity_log"),
 ]
 

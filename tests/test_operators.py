@@ -278,6 +278,18 @@ def test_n_larger_than_users_keeps_everyone(spark, small_dir):
     assert rows_of(A.leaderboard(A.activity(spark, small_dir), 10_000)) == rows_of(counts)
 
 
+@pytest.mark.parametrize("as_text", [False, True])
+def test_ranks_of_chosen_users(spark, small_dir, as_text):
+    """Ranks of a few users equal those of a full ranking, for integer and text ids."""
+    counts = A.sessions_per_platform_user(spark, small_dir)
+    if as_text:
+        counts = counts.withColumn("user_id", F.concat(F.when(F.col("user_id") % 3 == 0, "u").otherwise("0"), F.col("user_id").cast("string")))
+    full = ranking.top_n_per_group(counts, 10**9, keep_rank=True)
+    chosen = full.where("rank % 7 = 1")
+    found = ranking.ranks_of(counts, chosen, parts=5)
+    assert rows_of(found) == rows_of(chosen.select("platform", "user_id", F.col("rank").cast("bigint")))
+
+
 def test_header_only_file(spark):
     from sessionrank.plans import landing as PL
 
