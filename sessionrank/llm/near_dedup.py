@@ -280,17 +280,28 @@ def _apart(crowded: DataFrame, found: DataFrame, docs: DataFrame) -> DataFrame:
         .select("shingle", "doc_id", "component", "size", "before"),
         "first-shingles",
     )
-    left, right = (first.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in first.columns[1:])) for side in "ab")
     shared = (F.col("size_a") + F.col("size_b")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
     return (
-        left.join(right, "shingle")
-        .where((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")))
+        _meetings(first)
         .where((F.col("before_a") <= F.col("size_a") - shared) & (F.col("before_b") <= F.col("size_b") - shared))
-        .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
+        .select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b"))
         .distinct()
     )
 
 
+def _meetings(first: DataFrame) -> DataFrame:
+    """Pairs of documents of different components that share a shingle, some of them in both orders.
+
+    Of two such documents, one lies outside the shingle's largest component. Only those
+    look for others, so a large component is never joined with itself.
+    """
+    sizes = first.groupBy("shingle", "component").agg(F.count("*").alias("members"))
+    largest = sizes.groupBy("shingle").agg(F.max(F.struct("members", "component"))["component"].alias("largest"))
+    outside = first.join(largest, "shingle").where(F.col("component") != F.col("largest"))
+    named = lambda rows, side: rows.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in first.columns if c != "shingle"))
+    return named(outside, "a").join(named(first, "b"), "shingle").where(F.col("component_a") != F.col("component_b"))
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that come first in their group of near copies, all columns kept."""
     first = near_duplicate_groups(docs).where("doc_id = group_id").select("doc_id")

@@ -78,6 +78,16 @@ def test_a_link_through_a_third_text_is_found(spark):
     assert {r.group_id for r in near_dedup.near_duplicate_groups(docs).collect()} == {0}
 
 
+def test_large_groups_are_not_joined_with_themselves(spark):
+    """Pairs grow with the size of a group of copies, not with its square, and none is lost."""
+    for copies in (100, 200):
+        rows = [(1, i, 0) for i in range(copies)] + [(1, 1000 + i, 1000 + i) for i in range(3)]
+        first = spark.createDataFrame(rows, "shingle long, doc_id long, component long")
+        joined = near_dedup._meetings(first)
+        pairs = {(min(r.doc_id_a, r.doc_id_b), max(r.doc_id_a, r.doc_id_b)) for r in joined.collect()}
+        assert len(pairs) == 3 * copies + 3 and joined.count() <= 3 * copies + 6
+
+
 @pytest.mark.parametrize("window", [5, 35])
 def test_repeated_passages(docs, none, window):
     lists = [_plain(text) for text in _texts()]
