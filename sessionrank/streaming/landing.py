@@ -35,27 +35,42 @@ EPOCH = "epoch"
 def _each_batch(held: str, write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` handler that gives ``write`` the parsed lines whose header has arrived.
 
-    Header lines are kept under ``held``, and so are data lines that arrive
-    before their file's header, until a later micro-batch brings it. Nothing
-    depends on the order or the times of arrival. Folders are written per
-    epoch, so a re-run micro-batch replaces what it wrote before.
+    Most files arrive with their header and need nothing else. Headers are also kept
+    under ``held``, and are opened again only for lines whose header came in an earlier
+    micro-batch. Lines that arrive before their header wait there until a later
+    micro-batch brings it. Nothing depends on the order or the times of arrival.
+    Folders are written per epoch, so a re-run micro-batch replaces what it wrote before.
     """
 
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
+
+        def stored(rows: DataFrame, name: str) -> DataFrame:
+            path = f"{held}/{name}/{EPOCH}={epoch}"
+            rows.write.mode("overwrite").parquet(path)
+            return spark.read.schema(S.LINES_SCHEMA).parquet(path)
+
         batch = batch.select(*S.LINES_SCHEMA.names)
-        header = F.col(S.LINE_NO) == 1
-        batch.where(header).write.mode("overwrite").parquet(f"{held}/headers/{EPOCH}={epoch}")
-        kept = T.StructType([*S.LINES_SCHEMA.fields, T.StructField(EPOCH, T.LongType())])
-        headers = spark.read.schema(kept).parquet(f"{held}/headers").where(F.col(EPOCH) <= epoch).select(*batch.columns)
-        data = batch.where(~header)
-        if epoch > 0:
-            data = data.union(spark.read.schema(S.LINES_SCHEMA).parquet(f"{held}/waiting/{EPOCH}={epoch - 1}"))
+        headers = stored(batch.where(F.col(S.LINE_NO) == 1), "headers")
         names = headers.select(S.FILE_NAME).distinct()
-        data.join(names, S.FILE_NAME, "left_anti").write.mode("overwrite").parquet(f"{held}/waiting/{EPOCH}={epoch}")
-        ready = data.join(names, S.FILE_NAME, "left_semi").select(*batch.columns)
-        own_headers = headers.join(ready.select(S.FILE_NAME).distinct(), S.FILE_NAME, "left_semi").select(*batch.columns)
-        write(L.parse_lines(own_headers.union(ready)), epoch)
+        data = batch.where(F.col(S.LINE_NO) != 1)
+        ready = data.join(names, S.FILE_NAME, "left_semi")
+        alone = stored(data.join(names, S.FILE_NAME, "left_anti"), "alone")
+        if epoch > 0:
+            waited = spark.read.schema(S.LINES_SCHEMA).parquet(f"{held}/waiting/{EPOCH}={epoch - 1}")
+            ready = ready.union(waited.join(names, S.FILE_NAME, "left_semi"))
+            waiting = waited.join(names, S.FILE_NAME, "left_anti")
+            if not alone.isEmpty():
+                kept = T.StructType([*S.LINES_SCHEMA.fields, T.StructField(EPOCH, T.LongType())])
+                earlier = spark.read.schema(kept).parquet(f"{held}/headers").where(F.col(EPOCH) < epoch).drop(EPOCH)
+                earlier = earlier.join(alone.select(S.FILE_NAME).distinct(), S.FILE_NAME, "left_semi").select(*batch.columns)
+                found = earlier.select(S.FILE_NAME).distinct()
+                headers = headers.union(earlier)
+                ready = ready.union(alone.join(found, S.FILE_NAME, "left_semi"))
+                alone = alone.join(found, S.FILE_NAME, "left_anti")
+            alone = waiting.union(alone)
+        stored(alone.select(*batch.columns), "waiting")
+        write(L.parse_lines(headers.union(ready.select(*batch.columns))), epoch)
 
     return handle
 
