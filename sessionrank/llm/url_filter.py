@@ -113,11 +113,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     ``pages`` needs ``url`` and ``bad``: 1 or 0 for labelled pages, else null.
     The rule decides if one fits (see :func:`rule_for`), else the template. A
     url that is null or has no ``://`` has an empty host and path, and is judged
-    with all others like it.
+    with all others like it. Columns of ``pages`` with these names are replaced.
     """
+    pages = pages.drop("template", "purity", "rule", "verdict")
     host, path = host_and_path(F.col("url"))
     pages = pages.withColumns({"host": host, "path": path}).withColumn("shape", _shape(F.col("path")))
-    templates = tables.stored(path_templates(pages), "path-templates")
+    templates = tables.stored(path_templates(pages), "path-templates").drop("labelled")
     name, decision = rule_for(F.col("host"), F.col("path"), rules)
     learned = F.when(F.col("purity") < LEAST_PURITY, "block").otherwise("allow")
     return pages.join(templates, ["host", "shape"], "left").select(

@@ -43,3 +43,9 @@ def test_rules_and_templates(spark):
     assert rules == {1002: ("example.org/en/1", "block"), 1003: ("org/", "allow"), 1004: ("com/de/", "block")}
     assert found[1006].rule is None
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string, bad int")).count() == 0
+
+
+def test_clashing_columns_of_pages_are_replaced(spark):
+    clash = spark.createDataFrame([(1, "http://a.org/x", 0, "?", "?", "?", "?", "?", "own")], "page_id long, url string, bad int, template string, purity string, rule string, verdict string, host string, labelled string")
+    (row,) = url_filter.judge_urls(clash).collect()
+    assert (row.host, row.rule, row.verdict, row.labelled) == ("a.org", "org/", "allow", "own") and row.template != "?" and isinstance(row.purity, float)
