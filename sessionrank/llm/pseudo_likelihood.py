@@ -7,15 +7,18 @@ exact frequency in the whole collection decides. A document's
 pseudo-log-likelihood is the sum of the log probabilities of all its words, each
 hidden in turn.
 
-A place is a number of three digits, foretold one after the other. Digits have
-the frequencies of the collection, which the network shifts by what stands
-around the gap. So its size grows with the cube root of the number of places.
+Each frequent word has a vector of its own, by which the network knows it as a
+neighbour; all other words share these vectors. A place is a number of three
+digits, foretold one after the other. Digits have the frequencies of the
+collection, which the network shifts by what stands around the gap. So beside
+its fixed number of vectors, the network grows with the cube root of the places.
 
 All word counts stay in a table. Words that share a place are joined with it.
 
 The network is trained on every word of the collection. In each round, tasks
 train copies of it on the documents that they read, and the copies' mean begins
-the next round. A task's result is as large as the network, whatever it reads.
+the next round; a vector counts for as often as its copy was trained. A task's
+result is as large as the network, whatever it reads.
 """
 
 from __future__ import annotations
@@ -36,12 +39,15 @@ FREQUENT, SHARED = 8, 1
 DIGITS = 3
 SIDE = 2
 HIDDEN = 32
+# Vectors of neighbours. The most frequent words have one each; the others share them.
+VECTORS = 1 << 14
 BATCH = 4_096
+TRAINED = 512  # words of one training step
 COUNTED = 1 << 21  # words that a task counts before it passes the counts on
 ROUNDS = 2
 # Groups in which tasks' networks are averaged, one step after the other; the
 # driver averages the last ones.
-MEANS = (4_096, 64)
+MEANS = (4_096, 64, 8)
 
 
 class Lexicon:
@@ -122,15 +128,15 @@ def vocabulary(docs: DataFrame) -> Vocabulary:
 
 
 def gaps(column: pa.Array, lexicon: Lexicon) -> tuple[words.Words, np.ndarray, np.ndarray, np.ndarray]:
-    """The words of a column, their places and digits, and the digits of each word's neighbours."""
+    """The words of a column, their places and digits, and the vectors of each word's neighbours, by number."""
     found = words.find_words(column, "folded")
     places = lexicon.places(found.hashes)
     digits = lexicon.digits(places)
-    # One digit more than there are stands for what lies beyond either end of a text.
-    padded = np.full((len(places) + SIDE * (len(column) + 1), DIGITS), lexicon.base, np.int16)
+    # One vector more than words have stands for what lies beyond either end of a text.
+    padded = np.full(len(places) + SIDE * (len(column) + 1), VECTORS, np.uint16)
     at = np.arange(len(places)) + SIDE * (found.owner() + 1)
-    padded[at] = digits
-    return found, places, digits, np.concatenate([padded[at + k] for k in range(-SIDE, SIDE + 1) if k], axis=1)
+    padded[at] = places % VECTORS
+    return found, places, digits, np.stack([padded[at + k] for k in range(-SIDE, SIDE + 1) if k], axis=1)
 
 
 def _summed(rows: np.ndarray, index: np.ndarray, size: int) -> np.ndarray:
@@ -140,9 +146,10 @@ def _summed(rows: np.ndarray, index: np.ndarray, size: int) -> np.ndarray:
 
 
 class Network:
-    """One hidden layer over the neighbours' digits, and a softmax over each digit of the word.
+    """One hidden layer over the neighbours' vectors, and a softmax over each digit of the word.
 
-    For a later digit, the digits before it weigh the hidden layer.
+    Vectors are weighed by where the neighbour stands. For a later digit, the
+    digits before it weigh the hidden layer.
     """
 
     EARLIER = [(digit, before) for digit in range(DIGITS) for before in range(digit)]
@@ -151,26 +158,25 @@ class Network:
         self.flat, self.lexicon = flat.astype(np.float32), lexicon
         shapes = self.shapes(lexicon.base)
         cuts = np.cumsum([int(np.prod(shape)) for shape in shapes])[:-1]
-        self.inputs, self.weights, self.outputs = (
+        self.vectors, self.sides, self.weights, self.outputs = (
             part.reshape(shape) for part, shape in zip(np.split(self.flat, cuts), shapes, strict=True)
         )
 
     @classmethod
     def shapes(cls, base: int) -> tuple[tuple[int, ...], ...]:
-        return (2 * SIDE * DIGITS, base + 1, HIDDEN), (len(cls.EARLIER), base, HIDDEN), (DIGITS, HIDDEN, base)
+        return (VECTORS + 1, HIDDEN), (2 * SIDE, HIDDEN), (len(cls.EARLIER), base, HIDDEN), (DIGITS, HIDDEN, base)
 
     @classmethod
     def start(cls, lexicon: Lexicon) -> Network:
         """A network that foretells each word by its frequency alone."""
-        sizes = [int(np.prod(shape)) for shape in cls.shapes(lexicon.base)]
-        first = np.random.default_rng(0).normal(0, 0.3, sum(sizes))
-        first[-sizes[-1] :] = 0
-        return cls(first, lexicon)
+        draw, shapes = np.random.default_rng(0), cls.shapes(lexicon.base)
+        ranges = (0, 0.1), (1, 0.5), (0, 0.3), (0, 0)
+        return cls(np.concatenate([draw.normal(*own, shape).ravel() for own, shape in zip(ranges, shapes, strict=True)]), lexicon)
 
     def _hidden(self, around: np.ndarray) -> np.ndarray:
-        hidden = self.inputs[0].take(around[:, 0], axis=0, mode="clip")
-        for k in range(1, around.shape[1]):
-            hidden += self.inputs[k].take(around[:, k], axis=0, mode="clip")
+        hidden = np.zeros((len(around), HIDDEN), np.float32)
+        for side, near in zip(self.sides, around.T, strict=True):
+            hidden += self.vectors.take(near, axis=0, mode="clip") * side
         return np.tanh(hidden, out=hidden)
 
     def _scores(self, hidden: np.ndarray, digits: np.ndarray, digit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -196,8 +202,12 @@ class Network:
                 found[part] += chosen - np.log(np.exp(scores, out=scores) @ one)
         return found
 
-    def gradient(self, around: np.ndarray, digits: np.ndarray) -> np.ndarray:
-        """Slope of the mean log loss for one batch, laid out like ``flat``."""
+    def gradient(self, around: np.ndarray, digits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Slope of the mean log loss for one batch.
+
+        First the numbers of the vectors that it holds and their slopes, then the
+        slope of all that follows the vectors in ``flat``.
+        """
         hidden, base = self._hidden(around), self.lexicon.base
         back, weights, outputs = np.zeros_like(hidden), [], []
         for digit in range(DIGITS):
@@ -211,31 +221,47 @@ class Network:
             own *= hidden
             weights += [_summed(own, digits[:, before], base).ravel() for later, before in self.EARLIER if later == digit]
         back *= 1 - hidden**2
-        return np.concatenate([_summed(back, around, base + 1).ravel(), *weights, *outputs])
+        sides = [np.einsum("ij,ij->j", back, self.vectors.take(near, axis=0, mode="clip")) for near in around.T]
+        near = around.T.ravel()
+        order = np.argsort(near, kind="stable")
+        first = np.flatnonzero(np.append(True, np.diff(near[order]) != 0))
+        slopes = np.add.reduceat(np.concatenate([back * side for side in self.sides])[order], first, axis=0)
+        return near[order[first]], slopes, np.concatenate([*sides, *weights, *outputs])
 
 
 class _Trainer:
-    """Adam steps on a network of one's own."""
+    """Trains a network of one's own: vectors by the sizes of their slopes so far, all else by Adam steps."""
 
     def __init__(self, start: np.ndarray, lexicon: Lexicon):
         self.network, self.step = Network(start.copy(), lexicon), 0
-        self.moment, self.square = np.zeros_like(self.network.flat), np.zeros_like(self.network.flat)
+        self.rest = self.network.flat[self.network.vectors.size :]
+        self.moment, self.square = np.zeros_like(self.rest), np.zeros_like(self.rest)
+        self.slopes = np.full(VECTORS + 1, 1e-6, np.float32)
+        self.met = np.zeros(VECTORS + 1, np.float32)  # batches that held each vector
 
-    def learn(self, around: np.ndarray, digits: np.ndarray, rate: float = 0.01) -> None:
+    def learn(self, around: np.ndarray, digits: np.ndarray, rate: float = 0.01, vector_rate: float = 0.1) -> None:
         self.step += 1
-        slope = self.network.gradient(around, digits)
+        near, slopes, slope = self.network.gradient(around, digits)
         self.moment += 0.1 * (slope - self.moment)
         self.square += 0.01 * (slope**2 - self.square)
         scale = np.sqrt(self.square / (1 - 0.99**self.step)) + 1e-6
-        self.network.flat -= rate / (1 - 0.9**self.step) * self.moment / scale
+        self.rest -= rate / (1 - 0.9**self.step) * self.moment / scale
+        self.met[near] += 1
+        self.slopes[near] += np.einsum("ij,ij->i", slopes, slopes) / HIDDEN
+        self.network.vectors[near] -= vector_rate * slopes / np.sqrt(self.slopes[near])[:, None]
 
 
 def _mean(group: pa.Table) -> pa.Table:
-    """Mean of networks, weighted by the words that each has seen."""
-    seen = group["seen"].to_numpy().astype(np.float64)
-    total = sum(weight * np.frombuffer(blob, np.float32) for weight, blob in zip(seen, group["network"].to_pylist(), strict=True))
-    mean = (total / seen.sum()).astype(np.float32).tobytes()
-    return pa.table({"seen": pa.array([int(seen.sum())], pa.int64()), "network": pa.array([mean], pa.binary())})
+    """Mean of networks, weighted by the words that each has seen, and of vectors by how often each was met."""
+    total, weights, all_met, all_seen = 0.0, 0.0, np.zeros(VECTORS + 1), 0
+    for seen, met, blob in zip(*(group[name].to_pylist() for name in ("seen", "met", "network")), strict=True):
+        met, network = np.frombuffer(met, np.float32), np.frombuffer(blob, np.float32)
+        weight = np.full(len(network), seen, np.float64)
+        weight[: len(met) * HIDDEN] = np.repeat(met + 1e-6, HIDDEN)  # a vector that none has met stays as it was
+        total, weights = total + weight * network, weights + weight
+        all_met, all_seen = all_met + met, all_seen + seen
+    columns = [all_seen], [all_met.astype(np.float32).tobytes()], [(total / weights).astype(np.float32).tobytes()]
+    return pa.table(dict(zip(("seen", "met", "network"), map(pa.array, columns), strict=True)))
 
 
 def train(docs: DataFrame, vocab: Vocabulary, rounds: int = ROUNDS) -> Network:
@@ -251,20 +277,19 @@ def train(docs: DataFrame, vocab: Vocabulary, rounds: int = ROUNDS) -> Network:
                 for part in words.slices(batch):
                     _, _, digits, around = gaps(part.column("text"), lexicon)
                     order = mixed.permutation(len(digits))  # neighbouring documents may be alike
-                    for at in range(0, len(order), BATCH):
-                        chosen = order[at : at + BATCH]
+                    for at in range(0, len(order), TRAINED):
+                        chosen = order[at : at + TRAINED]
                         trainer.learn(around[chosen], digits[chosen])
                     seen += len(digits)
             if seen:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([seen]), pa.array([trainer.network.flat.tobytes()], pa.binary())], names=["seen", "network"]
-                )
+                learned = [seen], [trainer.met.tobytes()], [trainer.network.flat.tobytes()]
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, learned)), names=["seen", "met", "network"])
 
         mine = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn).select("text")
-        means = mine.mapInArrow(rows, "seen long, network binary")
+        means = mine.mapInArrow(rows, "seen long, met binary, network binary")
         for groups in MEANS:
             part = F.pmod(F.xxhash64("network"), F.lit(groups))
-            means = means.withColumn("part", part).groupBy("part").applyInArrow(_mean, "seen long, network binary")
+            means = means.withColumn("part", part).groupBy("part").applyInArrow(_mean, "seen long, met binary, network binary")
         means = means.toArrow()
         if means.num_rows:
             network = Network(np.frombuffer(_mean(means)["network"][0].as_py(), np.float32), lexicon)
