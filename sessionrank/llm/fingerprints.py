@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sessionrank.llm import tables, travelling, words
+from sessionrank.llm import ordering, tables, travelling, words
 
 # The band, as shares of all documents. The lower bound also bounds the lexicon:
 # it has at most (distinct terms of a mean document / lower bound) terms.
@@ -31,8 +31,8 @@ SUBSETS = len(SUBSET_KEEPS) * SUBSETS_EACH
 # Subsets that must hold a term of either document before their group counts.
 LEAST_SUBSETS = 4
 
+# Text in a range of neighbouring documents, on average.
 RANGE_BYTES = 32 << 20
-MOST_RANGES = 1_000
 
 
 def _terms(found: words.Words) -> np.ndarray:
@@ -163,28 +163,30 @@ def with_next(docs: DataFrame) -> DataFrame:
     """Each document beside the one with the next smaller ``doc_id``; the smallest is followed by the largest.
 
     Texts are packed (see :mod:`sessionrank.llm.travelling`): ``packed`` and
-    ``size``, ``next_packed`` and ``next_size``. Documents are sorted within
-    ranges of ids, and each range also gets a copy of the document after its last.
+    ``size``, ``next_packed`` and ``next_size``. The ids are put in order first,
+    without texts, and cut into ranges of equally many documents. Texts then cross
+    the network once, to their range, which also gets the document after its last.
     """
-    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    ranges = min(MOST_RANGES, 1 + size // RANGE_BYTES)
-    shares = [i / ranges for i in range(1, ranges)]
-    bounds = sorted(set(docs.agg(F.percentile_approx("doc_id", shares)).first()[0] or [])) if shares else []
-    if bounds:
-        number = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda bound: bound <= F.col("doc_id")))
-    else:
-        number = F.lit(0)
-    heads = dict(docs.groupBy(number.alias("range")).agg(F.max("doc_id")).collect())
-    used = sorted(heads)
-    after = {place: heads[used[i - 1]] for i, place in enumerate(used)}
-    guests = docs.sparkSession.createDataFrame(list(after.items()), "range int, doc_id long")
-    rows = docs.select("doc_id", "text", number.alias("range"), F.lit(False).alias("guest")).union(
-        docs.join(F.broadcast(guests), "doc_id").select("doc_id", "text", "range", F.lit(True))
-    )
-    rows = rows.mapInArrow(travelling.pack, "doc_id long, range int, guest boolean, packed binary, size long")
-    order = Window.partitionBy("range").orderBy("guest", F.desc("doc_id"))
+    count, size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length("text").cast("long"))).first()
+    each = max(1, count * RANGE_BYTES // max(1, size or 0))
+    ids = docs.where("doc_id is not null").select("doc_id", F.lit(0).alias("all"))
+    order = ordering.numbered(ids, "all", [F.desc("doc_id")], "document-order")
+    firsts = order.where((F.col("place") - 1) % each == 0).select("doc_id").distinct().toArrow()["doc_id"].to_numpy()
+    firsts = np.sort(firsts)  # the largest id of each range
+    heads = pa.table({"doc_id": np.roll(firsts, 1), "range": np.arange(len(firsts))})
+
+    def in_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in travelling.pack(batches):
+            own = batch.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()
+            yield batch.append_column("range", pa.array(np.searchsorted(firsts, own)))
+
+    own = docs.select("doc_id", "text").mapInArrow(in_ranges, "doc_id long, packed binary, size long, range long")
+    guests = docs.join(F.broadcast(docs.sparkSession.createDataFrame(heads, "doc_id long, range long")), "doc_id")
+    guests = guests.select("doc_id", "range", "text").mapInArrow(travelling.pack, "doc_id long, range long, packed binary, size long")
+    rows = own.withColumn("guest", F.lit(False)).unionByName(guests.withColumn("guest", F.lit(True)))
+    within = Window.partitionBy("range").orderBy("guest", F.desc("doc_id"))
     return (
-        rows.withColumns({f"next_{name}": F.lead(name).over(order) for name in ("packed", "size")})
+        rows.withColumns({f"next_{name}": F.lead(name).over(within) for name in ("packed", "size")})
         .where("not guest")
         .drop("range", "guest")
     )
