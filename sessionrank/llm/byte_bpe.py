@@ -32,6 +32,8 @@ from sessionrank.llm.travelling import compressed, decompressed
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 BLOCK_BYTES = 8 << 20
+# Tasks that hold blocks, at most; each works on one of its blocks at a time.
+BLOCK_TASKS = 20_000
 # Tasks that encode words, at most; a block sends one row to each.
 ENCODING_TASKS = 2_000
 
@@ -196,7 +198,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     packed = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).mapInArrow(
         travelling.pack, "doc_id long, block long, packed binary, size long"
     )
-    packed = packed.repartition(blocks, "block")
+    packed = packed.repartition(min(blocks, BLOCK_TASKS), "block")
     asked = packed.groupBy("block").applyInArrow(
         _distinct_words(parts), "block long, part int, words binary, sizes binary, size long"
     )
