@@ -32,7 +32,7 @@ def _texts():
     near = base.split()
     near[50], near[120] = "other", "words"
     texts = [None, "", " \n\t", "one", "a b c d", base, base, " ".join(near), re.sub("[a-z]", lambda m: m[0].upper(), base), text(90) + "\n" + passage + " " + text(20)]
-    texts += [passage + text(50), "go " * 80, "x" * 5_000, text(20_000), "a\u00a0 b\u3000\n c", "<|endoftext|> it's 12 34", text(70), text(70)]
+    texts += [passage + text(50), "go " * 80, "# a\n\n# a\n \n \n# a \n<b>|$5&\n# a", "x" * 5_000, text(20_000), "a\u00a0 b\u3000\n c", "<|endoftext|> it's 12 34", text(70), text(70)]
     return texts
 
 
@@ -114,6 +114,8 @@ def test_quality_figures(docs, none):
                 twice |= {i, i + 1, i + 2}
         failed = len(own) < 50 or 2 * len(twice) > len(own)
         assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(own), sum(map(len, own)), len(twice))
+        lines = [line for line in text.split("\n") if _plain(line)]
+        assert (row.n_symbols, row.n_dup_lines) == (sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)))
         assert (row.base_failed, row.kept) == (failed, not failed)
     assert quality.assess(none).count() == 0 and quality.keep_good(docs).columns == docs.columns
 
@@ -217,6 +219,41 @@ def test_fingerprints(docs, none):
     assert fingerprints.fingerprint(none).count() == fingerprints.with_next(none).count() == 0
 
 
+def _plain_likeness(one, other, lexicon):
+    """Likeness from the terms that two texts have in each random subset of the lexicon."""
+    terms = [set(fingerprints._terms(words.find_words(pa.array([text]), "folded")).tolist()) for text in (one, other)]
+    known = set(lexicon.tolist())
+    if (terms[0] & known or terms[0]) == (terms[1] & known or terms[1]):
+        return 1.0
+    best = 0.0
+    for group, keep in enumerate(fingerprints.SUBSET_KEEPS):
+        equal = some = 0
+        for i in range(group * fingerprints.SUBSETS_EACH, (group + 1) * fingerprints.SUBSETS_EACH):
+            subset = set(lexicon[words.unit(lexicon, 100 + i) < 1 / keep].tolist())
+            a, b = terms[0] & subset, terms[1] & subset
+            some, equal = some + bool(a | b), equal + (bool(a) and a == b)
+        if some >= fingerprints.LEAST_SUBSETS:
+            best = max(best, equal / some)
+    return best
+
+
+@pytest.mark.parametrize("range_bytes", [1, 3_000, fingerprints.RANGE_BYTES])
+def test_edited_texts_are_compared_with_the_next_document(spark, docs, tmp_path, monkeypatch, range_bytes):
+    monkeypatch.setattr(fingerprints, "RANGE_BYTES", range_bytes)
+    docs.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    lexicon = fingerprints.band_lexicon(docs)
+    found = {r.doc_id: r for r in fingerprints.edit_sensitivity(spark, str(tmp_path)).collect()}
+    texts = [text or "" for text in _texts()]
+    assert sorted(found) == list(range(len(texts)))
+    for doc, text in enumerate(texts):
+        other, half = texts[doc - 1], len(text) // 2
+        edited = text[: len(text) - half] + other[:half]
+        row = found[doc]
+        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert row.near_edited == pytest.approx(_plain_likeness(text, edited, lexicon))
+        assert row.near_next == pytest.approx(_plain_likeness(text, other, lexicon))
+
+
 def test_toxicity_ignores_which_group_is_mentioned(spark, none):
     draw = random.Random(2)
     rows, labels = [], []
@@ -251,6 +288,46 @@ def test_pseudo_likelihood_prefers_the_words_in_order(spark, docs, none):
     assert pseudo_likelihood.pseudo_likelihood(docs).count() == len(_texts()) and pseudo_likelihood.pseudo_likelihood(none).count() == 0
 
 
+def test_network_scores_equal_a_plain_loop(spark, docs):
+    lexicon = pseudo_likelihood.vocabulary(docs).lexicon
+    start = pseudo_likelihood.Network.start(lexicon)
+    network = pseudo_likelihood.Network(start.flat + np.random.default_rng(4).normal(0, 0.2, len(start.flat)), lexicon)
+    texts = ["go tan1 ren2", "", "one a b c d"]
+    _, places, digits, around = pseudo_likelihood.gaps(pa.array(texts), lexicon)
+    scores = network.log_probabilities(around, digits)
+    bounds, at = np.cumsum([0, *(len(text.split()) for text in texts)]), 0
+    for first, end in zip(bounds[:-1], bounds[1:], strict=True):
+        for word in range(first, end):
+            hidden = np.zeros(pseudo_likelihood.HIDDEN)
+            for side, k in enumerate((-2, -1, 1, 2)):
+                near = places[word + k] % pseudo_likelihood.VECTORS if first <= word + k < end else pseudo_likelihood.VECTORS
+                hidden += network.vectors[near] * network.sides[side]
+            hidden, total, before = np.tanh(hidden), 0.0, 0
+            own = [int(places[word]) // lexicon.base**k % lexicon.base for k in range(3)]
+            for digit in range(3):
+                weight = 1 + sum(network.weights[k][own[b]] for k, (later, b) in enumerate(network.EARLIER) if later == digit)
+                values = (hidden * weight) @ network.outputs[digit] + lexicon.usual[digit][before]
+                total += values[own[digit]] - math.log(np.exp(values).sum())
+                before = before * lexicon.base + own[digit]
+            assert scores[at] == pytest.approx(total, abs=1e-3)
+            at += 1
+    assert at == len(scores) == 8
+
+
+def test_slopes_are_those_of_the_loss(docs):
+    lexicon = pseudo_likelihood.vocabulary(docs).lexicon
+    start = pseudo_likelihood.Network.start(lexicon)
+    network = pseudo_likelihood.Network(start.flat + np.random.default_rng(4).normal(0, 0.2, len(start.flat)), lexicon)
+    _, _, digits, around = pseudo_likelihood.gaps(pa.array(_texts()[5:8]), lexicon)
+    near, slopes, rest = network.gradient(around, digits)
+    slope = np.zeros_like(network.flat)
+    slope[network.vectors.size :] = rest
+    slope[: network.vectors.size].reshape(-1, pseudo_likelihood.HIDDEN)[near] = slopes
+    step = slope * np.float32(0.01 / np.linalg.norm(slope))
+    losses = [-pseudo_likelihood.Network(network.flat + sign * step, lexicon).log_probabilities(around, digits).mean(dtype=np.float64) for sign in (-1, 1)]
+    assert losses[1] - losses[0] == pytest.approx(0.02 * np.linalg.norm(slope), rel=0.05)
+
+
 def test_every_word_keeps_its_own_frequency(spark):
     texts = [" ".join(f"w{k}" for k in range(i % 7, 300)) + " often" * 50 + f" single{i}" for i in range(200)]
     vocab = pseudo_likelihood.vocabulary(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
