@@ -42,7 +42,7 @@ HIDDEN = 32
 # Vectors of neighbours. The most frequent words have one each; the others share them.
 VECTORS = 1 << 14
 BATCH = 4_096
-TRAINED = 512  # words of one training step
+TRAINED = 1_024  # words of one training step
 COUNTED = 1 << 21  # words that a task counts before it passes the counts on
 ROUNDS = 2
 # Groups in which tasks' networks are averaged, one step after the other; the
@@ -64,6 +64,8 @@ class Lexicon:
         self.base = 2
         while self.base**DIGITS < len(totals):
             self.base += 1
+        place = np.arange(len(totals))
+        self.codes = np.stack([place // self.base**k % self.base for k in range(DIGITS)], axis=1).astype(np.int16)
         # The last digit varies slowest, so the most frequent words differ in the first.
         self.usual, left = [], np.zeros(self.base**DIGITS)
         left[: len(totals)] = totals
@@ -82,7 +84,7 @@ class Lexicon:
         return places
 
     def digits(self, places: np.ndarray) -> np.ndarray:
-        return np.stack([places // self.base**k % self.base for k in range(DIGITS)], axis=1).astype(np.int16)
+        return self.codes.take(places, axis=0)
 
 
 @dataclass
@@ -145,6 +147,19 @@ def _summed(rows: np.ndarray, index: np.ndarray, size: int) -> np.ndarray:
     return marked.T @ rows
 
 
+def _summed_rows(rows: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of ``index``, and the sum of the rows with each."""
+    order = np.argsort(index, kind="stable")
+    ranked = index[order]
+    first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
+    times = np.diff(np.append(first, len(index)))
+    sums, several = rows[order[first]], times > 1  # most values occur once
+    if several.any():
+        starts = np.cumsum(times[several]) - times[several]
+        sums[several] = np.add.reduceat(rows[order[np.repeat(several, times)]], starts, axis=0)
+    return ranked[first], sums
+
+
 class Network:
     """One hidden layer over the neighbours' vectors, and a softmax over each digit of the word.
 
@@ -173,11 +188,13 @@ class Network:
         ranges = (0, 0.1), (1, 0.5), (0, 0.3), (0, 0)
         return cls(np.concatenate([draw.normal(*own, shape).ravel() for own, shape in zip(ranges, shapes, strict=True)]), lexicon)
 
-    def _hidden(self, around: np.ndarray) -> np.ndarray:
-        hidden = np.zeros((len(around), HIDDEN), np.float32)
-        for side, near in zip(self.sides, around.T, strict=True):
-            hidden += self.vectors.take(near, axis=0, mode="clip") * side
-        return np.tanh(hidden, out=hidden)
+    def _hidden(self, around: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """The neighbours' vectors, side by side, and the hidden layer."""
+        near = [self.vectors.take(side, axis=0, mode="clip") for side in around.T]
+        hidden = near[0] * self.sides[0]
+        for vectors, side in zip(near[1:], self.sides[1:], strict=True):
+            hidden += vectors * side
+        return near, np.tanh(hidden, out=hidden)
 
     def _scores(self, hidden: np.ndarray, digits: np.ndarray, digit: int) -> tuple[np.ndarray, np.ndarray]:
         """Weights of the hidden layer for one digit, and the scores of all its values."""
@@ -195,7 +212,7 @@ class Network:
         found, one = np.zeros(len(digits), np.float32), np.ones(self.lexicon.base, np.float32)
         for start in range(0, len(digits), BATCH):
             part = slice(start, start + BATCH)
-            hidden = self._hidden(around[part])
+            _, hidden = self._hidden(around[part])
             for digit in range(DIGITS):
                 _, scores = self._scores(hidden, digits[part], digit)
                 chosen = scores[np.arange(len(scores)), digits[part, digit]]
@@ -208,7 +225,7 @@ class Network:
         First the numbers of the vectors that it holds and their slopes, then the
         slope of all that follows the vectors in ``flat``.
         """
-        hidden, base = self._hidden(around), self.lexicon.base
+        (vectors, hidden), base = self._hidden(around), self.lexicon.base
         back, weights, outputs = np.zeros_like(hidden), [], []
         for digit in range(DIGITS):
             weight, error = self._scores(hidden, digits, digit)
@@ -221,12 +238,9 @@ class Network:
             own *= hidden
             weights += [_summed(own, digits[:, before], base).ravel() for later, before in self.EARLIER if later == digit]
         back *= 1 - hidden**2
-        sides = [np.einsum("ij,ij->j", back, self.vectors.take(near, axis=0, mode="clip")) for near in around.T]
-        near = around.T.ravel()
-        order = np.argsort(near, kind="stable")
-        first = np.flatnonzero(np.append(True, np.diff(near[order]) != 0))
-        slopes = np.add.reduceat(np.concatenate([back * side for side in self.sides])[order], first, axis=0)
-        return near[order[first]], slopes, np.concatenate([*sides, *weights, *outputs])
+        sides = [np.einsum("ij,ij->j", back, near) for near in vectors]
+        near, slopes = _summed_rows(np.concatenate([back * side for side in self.sides]), around.T.ravel())
+        return near, slopes, np.concatenate([*sides, *weights, *outputs])
 
 
 class _Trainer:
