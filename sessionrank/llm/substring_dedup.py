@@ -1,14 +1,11 @@
 """Remove passages that occur more than once in a collection of documents.
 
-Every document is parsed relative to the reference blocks of all documents.
-Blocks are cut where the text itself says so: each window of 35 words is
-anchored at its smallest word sequence, and consecutive windows with one anchor
-form a block. A long repeated passage is thus cut alike wherever it occurs, and
-its blocks meet in the index by one hash each. A block found whole elsewhere
-extends the factor that runs through it; where a factor may end inside a block,
-because only the anchor is found elsewhere, the block's windows are compared
-one by one. The outcome is exact: a word goes if, and only if, a window around
-it occurs again.
+Texts are cut into blocks where the text itself says so: each window of 35
+words is anchored at its smallest word sequence, and consecutive windows with one
+anchor form a block. A long repeated passage is thus cut alike wherever it
+occurs, and its blocks meet by one hash each. Where only a block's anchor is found
+elsewhere, the block's windows are compared one by one. A word goes if, and only
+if, a window around it occurs again, as far as 64-bit hashes can tell.
 """
 
 from __future__ import annotations
