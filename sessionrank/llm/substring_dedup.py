@@ -1,20 +1,27 @@
-"""Remove passages that occur more than once in a collection of documents.
-
-Texts are cut into blocks where the text itself says so: each window of 35
-words is anchored at its smallest word sequence, and consecutive windows with one
-anchor form a block. A long repeated passage is thus cut alike wherever it
-occurs, and its blocks meet by one hash each. Where only a block's anchor is found
-elsewhere, the block's windows are compared one by one. A word goes if, and only
-if, a window around it occurs again, as far as 64-bit hashes can tell.
+"""Find and remove passages that occur more than once, by a relative Lempel-Ziv parse.
+
+The collection is its own reference. It is indexed by blocks that the text itself
+delimits: each window of 35 words is anchored at its smallest word sequence, and
+consecutive windows with one anchor form a block. A long repeated passage is thus
+cut alike wherever it occurs, and its blocks meet by one hash each. The index names
+two documents for each block, the ones with the smallest and the largest id.
+
+Each document is then parsed from left to right into factors. A factor takes in
+block after block for as long as one reference document holds them all. Beyond its
+last whole block, where only a block's anchor is found elsewhere, the block's windows
+are compared one by one, so a factor ends at the exact word. Every factor is a window
+long at least and is a repeated passage. A word belongs to one if, and only if, a
+window around it occurs again, as far as 64-bit hashes can tell.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,6 +54,11 @@ class _Blocks:
         self.span = words.spans(found.hashes, self.start, self.size + window - 1)
         self.text = owner[self.start]
 
+    def windows_of(self, chosen: np.ndarray) -> np.ndarray:
+        """Positions of all windows of the chosen blocks, block after block."""
+        size = self.size[chosen]
+        return np.repeat(self.start[chosen] - np.cumsum(size) + size, size) + np.arange(size.sum())
+
 
 def _running_minimum(values: np.ndarray, reach: int) -> np.ndarray:
     """Minimum of each run of ``reach`` neighbours, by its first position."""
@@ -98,16 +110,15 @@ def _open_blocks(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                 wanted = part.column("spans")
                 owner = np.repeat(np.arange(part.num_rows), np.diff(wanted.offsets.to_numpy()))
                 asked = wanted.flatten().to_numpy().view(np.uint64)
-                chosen = np.flatnonzero(_among(blocks.text, blocks.span, owner, asked))
+                chosen = np.flatnonzero(_find(blocks.text, blocks.span, owner, asked) >= 0)
                 _, first = np.unique(words.mix(blocks.text[chosen]) ^ blocks.span[chosen], return_index=True)
                 chosen = chosen[first]
                 size = blocks.size[chosen]
-                at = np.repeat(blocks.start[chosen] - np.cumsum(size) + size, size) + np.arange(size.sum())
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id").take(pa.array(np.repeat(blocks.text[chosen], size))),
                         _signed(np.repeat(blocks.span[chosen], size)),
-                        _signed(blocks.windows[at]),
+                        _signed(blocks.windows[blocks.windows_of(chosen)]),
                     ],
                     names=["doc_id", "span", "window"],
                 )
@@ -115,31 +126,95 @@ def _open_blocks(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return rows
 
 
-def _among(text: np.ndarray, value: np.ndarray, owner: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Whether each value of a text is one that the same text asks for."""
-    return np.isin(words.mix(text) ^ value, words.mix(owner) ^ wanted)
+def _find(text: np.ndarray, value: np.ndarray, owner: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where ``wanted`` has each value for the text it stands in; -1 if nowhere."""
+    if len(wanted) == 0:
+        return np.full(len(value), -1)
+    keys, own = words.mix(owner) ^ wanted, words.mix(text) ^ value
+    order = np.argsort(keys)
+    at = order[np.minimum(np.searchsorted(keys, own, sorter=order), len(order) - 1)]
+    return np.where(keys[at] == own, at, -1)
+
+
+@dataclass
+class _Factors:
+    """Factors of several texts in order: their text, first window, window after the last, and reference."""
+
+    text: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    reference: np.ndarray
+
+
+def _parse(blocks: _Blocks, repeated: pa.ListArray) -> _Factors:
+    """Factor texts greedily, given the blocks and windows of each that the index holds."""
+    marks = repeated.flatten()
+    mark, first, last = (marks.field(name).to_numpy() for name in ("mark", "first", "last"))
+    owner = np.repeat(np.arange(len(repeated)), np.diff(repeated.offsets.to_numpy()))
+    # The entry of the index that each window matches, in a whole block or alone
+    match = np.full(len(blocks.windows), -1)
+    text = blocks.words.owner()[: len(match)]
+    single = np.flatnonzero(blocks.complete)
+    match[single] = _find(text[single], blocks.windows[single], owner, mark.view(np.uint64))
+    whole = _find(blocks.text, blocks.span, owner, mark.view(np.uint64))
+    chosen = np.flatnonzero(whole >= 0)
+    match[blocks.windows_of(chosen)] = np.repeat(whole[chosen], blocks.size[chosen])
+
+    # Runs of windows that the same two documents hold
+    at = np.flatnonzero(match >= 0)
+    held = np.stack([text[at], first[match[at]], last[match[at]]])
+    opens = np.ones(len(at), bool)
+    opens[1:] = (np.diff(at) > 1) | (held[:, 1:] != held[:, :-1]).any(axis=0)
+    runs = np.flatnonzero(opens)
+    ends = at[np.append(runs[1:], len(at))[: len(runs)] - 1] + 1
+    factors: list[tuple[int, int, int, int]] = []
+    factor_text, start, end, common = -1, 0, 0, set()
+    for run_text, run_start, run_end, *pair in zip(*held[:1, runs].tolist(), at[runs].tolist(), ends.tolist(), *held[1:, runs].tolist(), strict=True):
+        longer = common.intersection(pair) if (run_text, run_start) == (factor_text, end) else None
+        if not longer:
+            if common:
+                factors.append((factor_text, start, end, min(common)))
+            factor_text, start, longer = run_text, run_start, set(pair)
+        end, common = run_end, longer
+    if common:
+        factors.append((factor_text, start, end, min(common)))
+    return _Factors(*np.array(factors, np.int64).reshape(-1, 4).T)
+
+
+def _list(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The factors of each text, in words."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.slices(batch):
+                blocks = _Blocks(part.column("text"), window)
+                factors = _parse(blocks, part.column("repeated"))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column("doc_id").take(pa.array(factors.text)),
+                        pa.array(factors.start - blocks.words.bounds[factors.text]),
+                        pa.array(factors.end - factors.start + window - 1),
+                        pa.array(factors.reference),
+                    ],
+                    names=["doc_id", "start", "n_words", "reference_id"],
+                )
+
+    return rows
 
 
 def _cut(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Texts without the words covered by repeated blocks and windows."""
+    """Texts without the words of their factors."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.slices(batch):
                 blocks = _Blocks(part.column("text"), window)
                 found = blocks.words
-                repeated = part.column("repeated")
-                owner = np.repeat(np.arange(part.num_rows), np.diff(repeated.offsets.to_numpy()))
-                marks = repeated.flatten().to_numpy().view(np.uint64)
-                whole = _among(blocks.text, blocks.span, owner, marks)
-                single = np.flatnonzero(blocks.complete)
-                single = single[_among(found.owner()[single], blocks.windows[single], owner, marks)]
-                # +1 where coverage begins and -1 where it ends
+                factors = _parse(blocks, part.column("repeated"))
+                # +1 where a factor begins and -1 where it ends
                 change = np.zeros(len(found.hashes) + 1, np.int64)
-                np.add.at(change, blocks.start[whole], 1)
-                np.add.at(change, blocks.start[whole] + blocks.size[whole] + window - 1, -1)
-                np.add.at(change, single, 1)
-                np.add.at(change, single + window, -1)
+                np.add.at(change, factors.start, 1)
+                np.add.at(change, factors.end + window - 1, -1)
                 gone = np.cumsum(change[:-1]) > 0
                 removed = np.add.reduceat(np.append(gone, False), np.minimum(found.bounds[:-1], len(gone)), dtype=np.int64)
                 removed[np.diff(found.bounds) == 0] = 0
@@ -158,8 +233,12 @@ def _cut(window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     return rows
 
 
-def repeated_marks(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``doc_id`` and the hashes of its blocks and windows that occur more than once anywhere."""
+def _reference(docs: DataFrame, window: int) -> DataFrame:
+    """``doc_id`` and the entries of the index that it matches.
+
+    An entry is the hash of a block or window that occurs more than once anywhere,
+    and two documents that hold it. A document refers to itself only if no other holds it.
+    """
     blocks = tables.stored(
         docs.mapInArrow(_index(window), "doc_id long, anchor long, span long, times int"), "reference-blocks"
     )
@@ -170,19 +249,45 @@ def repeated_marks(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         .select("anchor", "varies")
     )
     met = tables.stored(blocks.join(shared, "anchor"), "shared-blocks")
-    spans = met.groupBy("span").agg(
-        F.sum("times").alias("found"), F.min("doc_id").alias("doc_id"), F.first("varies").alias("varies")
-    )
+    holders = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    spans = met.groupBy("span").agg(F.sum("times").alias("found"), *holders, F.first("varies").alias("varies"))
     spans = tables.stored(spans, "spans")
-    whole = met.join(spans.where("found > 1").select("span"), "span").select("doc_id", F.col("span").alias("mark"))
+    whole = met.join(spans.where("found > 1").select("span", "first", "last"), "span").withColumnRenamed("span", "mark")
 
-    asked = spans.where("varies").groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+    asked = spans.where("varies").groupBy(F.col("first").alias("doc_id")).agg(F.collect_list("span").alias("spans"))
     opened = docs.join(asked, "doc_id").select("doc_id", "text", "spans")
     opened = opened.mapInArrow(_open_blocks(window), "doc_id long, span long, window long")
     opened = tables.stored(opened.join(spans.select("span", "found"), "span"), "boundary-windows")
-    again = opened.groupBy("window").agg(F.sum("found").alias("total")).where("total > 1").select("window")
-    edges = opened.where("found = 1").join(again, "window").select("doc_id", F.col("window").alias("mark"))
-    return whole.union(edges).groupBy("doc_id").agg(F.collect_set("mark").alias("repeated"))
+    again = opened.groupBy("window").agg(F.sum("found").alias("total"), *holders).where("total > 1").drop("total")
+    edges = opened.where("found = 1").join(again, "window").withColumnRenamed("window", "mark")
+
+    others = (
+        F.when(F.col("first") == F.col("doc_id"), F.col("last")).otherwise(F.col("first")).alias("first"),
+        F.when(F.col("last") == F.col("doc_id"), F.col("first")).otherwise(F.col("last")).alias("last"),
+    )
+    entries = whole.select("doc_id", "mark", *others).union(edges.select("doc_id", "mark", *others))
+    return entries.groupBy("doc_id").agg(F.collect_list(F.struct("mark", "first", "last")).alias("repeated"))
+
+
+def _texts() -> tuple[Column, Column]:
+    return (
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
+    )
+
+
+def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """Where each document repeats another: ``doc_id``, ``start``, ``n_words`` and ``reference_id``.
+
+    A passage begins at word ``start``, counted from 0. Each of its windows of
+    ``window`` words also stands in the document ``reference_id``, which is the
+    document itself only if a part of the passage occurs in no other. Where the
+    reference changes, the next passage begins within the last window of the one
+    before. Words and ``docs`` are as for :func:`remove_repeated_passages`.
+    """
+    texts = docs.select(*_texts())
+    marked = texts.join(_reference(texts, window), "doc_id").select("doc_id", "text", "repeated")
+    return marked.mapInArrow(_list(window), "doc_id long, start long, n_words long, reference_id long")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -197,14 +302,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     text. ``n_words`` and ``n_removed`` are added and replace columns of these
     names. Documents shorter than a window stay as they are.
     """
-    texts_of = (
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    )
+    texts_of = _texts()
     others = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
     whole = docs.select(F.struct(*others).alias("row"), *texts_of)
-    marked = whole.join(repeated_marks(docs.select(*texts_of), window), "doc_id", "left").select(
-        "row", "text", F.coalesce("repeated", F.array().cast("array<long>")).alias("repeated")
+    marked = whole.join(_reference(docs.select(*texts_of), window), "doc_id", "left").select(
+        "row", "text", F.coalesce("repeated", F.array().cast("array<struct<mark:long,first:long,last:long>>")).alias("repeated")
     )
     schema = StructType([whole.schema["row"]]).add("text", "string").add("n_words", "long").add("n_removed", "long")
     cut = marked.mapInArrow(_cut(window), schema)

@@ -103,6 +103,23 @@ def test_repeated_passages(docs, none, window):
     assert {r.doc_id: (_plain(r.text), r.n_words, r.n_removed) for r in cut.collect()} == expected
     assert substring_dedup.remove_repeated_passages(none, window).count() == 0
 
+    windows = [Counter(tuple(own[i : i + window]) for i in range(len(own) - window + 1)) for own in lists]
+    covered = {doc: set() for doc in expected}
+    for row in substring_dedup.repeated_passages(docs, window).collect():
+        covered[row.doc_id].update(range(row.start, row.start + row.n_words))
+        for i in range(row.start, row.start + row.n_words - window + 1):
+            assert windows[row.reference_id][tuple(lists[row.doc_id][i : i + window])] > (row.reference_id == row.doc_id)
+    assert {doc: len(own) for doc, own in covered.items()} == {doc: removed for doc, (_, _, removed) in expected.items()}
+    assert substring_dedup.repeated_passages(none, window).count() == 0
+
+
+def test_passages_are_as_long_as_one_reference_allows(spark):
+    """A copy of two documents joined together has one passage for each."""
+    one, two = (" ".join(f"{name}{i}" for i in range(300)) for name in "ab")
+    docs = spark.createDataFrame([(3, one), (5, two), (8, f"{one} new {two}"), (9, one[:600])], "doc_id long, text string")
+    found = substring_dedup.repeated_passages(docs).where("doc_id = 8").orderBy("start").collect()
+    assert [tuple(row) for row in found] == [(8, 0, 300, 3), (8, 301, 300, 5)]
+
 
 def test_quality_figures(docs, none):
     for row in quality.assess(docs).collect():
