@@ -16,6 +16,7 @@ import json
 import os
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import combinations
 from pathlib import Path
 from zlib import crc32
@@ -37,7 +38,7 @@ GROUP_PIECES = 20_000
 
 def _pieces(vocabulary: str, capacity: int, keep_ids: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokens.WordEncoder(_word_encoder(vocabulary), "lexical")
+        encoder = _encoder(vocabulary)
         for batch in batches:
             for part in words.slices(batch):
                 ids, bounds = encoder(part.column("text"))
@@ -87,6 +88,12 @@ def _word_encoder(vocabulary: str) -> Callable[[list[str]], list[list[int]]]:
     return encode
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> tokens.WordEncoder:
+    """The vocabulary's encoder, which a Python process keeps with the words it knows from task to task."""
+    return tokens.WordEncoder(_word_encoder(vocabulary), "lexical")
+
+
 def tokenized_pieces(
     docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False
 ) -> DataFrame:

@@ -202,6 +202,16 @@ def test_packed_pieces_hold_all_ids(docs, none):
     assert packing.pack_documents(none, path).count() == 0
 
 
+def test_tasks_of_a_process_share_the_packing_encoder(monkeypatch):
+    built = []
+    monkeypatch.setattr(packing, "_word_encoder", lambda vocabulary: built.append(vocabulary) or (lambda spelled: [[7] for _ in spelled]))
+    rows = packing._pieces("a vocabulary made up for the test", 4, True)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": ["ta re mi so"]})
+    for _ in range(2):
+        assert [piece["ids"] for part in rows(iter([batch])) for piece in part.to_pylist()] == [[7, 7, 7, 7], [0]]
+    assert len(built) == 1
+
+
 def test_the_pipeline_returns_token_ids(spark, docs):
     assert all(len(p.ids) == p.length for p in corpus_pipeline.pack_sequences(spark, docs, "").collect())
 
