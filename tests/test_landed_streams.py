@@ -5,10 +5,12 @@ import os
 import time
 
 import pytest
+from pyspark.sql import functions as F
 from table_helpers import rows_of
 
 from sessionrank import schema as S
 from sessionrank.functions import columns as C
+from sessionrank.functions.csv_text import split_fields
 from sessionrank.operators import cleaning
 from sessionrank.plans import landing as PL
 from sessionrank.sources.tables import read_store
@@ -80,3 +82,12 @@ def test_line_breaks_at_the_end_are_part_of_the_text(spark, end):
     found = df.select(C.parse_timestamp_text("time"), C.user_id_as_long("user_id"), C.normalized_platform("platform")).first()
     assert tuple(found) == (None, None, "iOS " + end)
     assert cleaning.strict_keys(df).count() == 0
+
+
+def test_long_quoted_lines_are_read_once(spark):
+    """The time to split a line follows its length, not the square of it."""
+    line = '"a,b",' * 100_000
+    df = spark.createDataFrame([(line,)], "line string")
+    began = time.monotonic()
+    assert df.select(F.size(split_fields(F.col("line")))).first()[0] == 100_001
+    assert time.monotonic() - began < 15
