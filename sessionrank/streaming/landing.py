@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sessionrank import schema as S
+from sessionrank.functions.columns import is_clean
 from sessionrank.operators import cleaning
 from sessionrank.sources import landing as L
 from sessionrank.streaming import feed as FEED
@@ -148,12 +149,51 @@ def clean_keys_of_lines(
     return _start(lines, write, checkpoint, trigger, state_partitions)
 
 
+OUTCOME, KEYS, REJECTED = "outcome", "keys", "rejected"
+
+
+def sort_lines(
+    lines: DataFrame,
+    table: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Do the work of :func:`clean_keys_of_lines` and :func:`quarantine_lines` with one parse.
+
+    Clean keys lie in ``<table>/outcome=keys`` (see :func:`sorted_keys`), rejected lines with
+    their reasons in ``<table>/outcome=rejected``. A well-formed line with a bad time is in both.
+    """
+
+    def write(parsed: DataFrame, epoch: int) -> None:
+        reason = F.col(L.REASON)
+        keyed = (reason.isNull() | (reason == F.lit(L.BAD_TIMESTAMP))) & is_clean()
+        outcomes = F.array_compact(F.array(F.when(keyed, F.lit(KEYS)), F.when(reason.isNotNull(), F.lit(REJECTED))))
+        rows = parsed.withColumn(OUTCOME, F.explode(outcomes))
+        of_keys = [F.when(F.col(OUTCOME) == KEYS, F.col(c)).alias(c) for c in KEYS_SCHEMA.names]
+        of_rejected = [F.when(F.col(OUTCOME) == REJECTED, F.col(c)).alias(c) for c in (S.FILE_NAME, S.LINE_NO, S.LINE, L.REASON)]
+        (
+            rows.select(*of_keys, *of_rejected, OUTCOME, F.lit(epoch).alias(EPOCH))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(OUTCOME, EPOCH)
+            .parquet(table)
+        )
+
+    return _start(lines, write, checkpoint, trigger, state_partitions)
+
+
+def sorted_keys(table: str) -> str:
+    """Where :func:`sort_lines` puts clean keys, as a pattern, since there may be none yet."""
+    return f"{table}/{OUTCOME}={KEYS}/*"
+
+
 def read_keys_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keys appended by :func:`clean_keys_of_lines`; read in the order they were written."""
+    """Keys appended by :func:`clean_keys_of_lines` or :func:`sort_lines`, in the order they were written."""
     reader = spark.readStream.schema(KEYS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table)
+    return reader.parquet(table).select(*KEYS_SCHEMA.names)
 
 
 def running_top_users_of_keys(

@@ -84,6 +84,20 @@ def test_line_breaks_at_the_end_are_part_of_the_text(spark, end):
     assert cleaning.strict_keys(df).count() == 0
 
 
+def test_lines_are_sorted_with_one_parse(spark, tmp_path):
+    folder, table = str(tmp_path / "landing"), str(tmp_path / "lines")
+    # File contents made up for this test: a clean line, an unclean one, a bad time, an open quote.
+    texts = [HEADER, "1,s1,iOS,,view", "2,s2,Unknown,,view", '3,"s,3",Web,yesterday,view', '4,"s4,Web,,view']
+    _land(spark, folder, "a", [("f", i, text, T0) for i, text in enumerate(texts, 1)], S.LINES_SCHEMA, 0)
+    query = LANDING.sort_lines(read_lines_stream(spark, folder), table, str(tmp_path / "ck"), FEED.AVAILABLE_NOW)
+    query.awaitTermination()
+    assert query.exception() is None
+    keys = spark.read.schema(LANDING.KEYS_SCHEMA).parquet(LANDING.sorted_keys(table))
+    assert rows_of(keys.select("platform", "user_id", "session_id")) == [("Web", "3", "s,3"), ("iOS", "1", "s1")]
+    rejected = spark.read.parquet(f"{table}/outcome=rejected").select("file_name", "line_no", "line", "reason")
+    assert rows_of(rejected) == [("f", 4, texts[3], "bad_timestamp"), ("f", 5, texts[4], "unbalanced_quote")]
+
+
 def test_long_quoted_lines_are_read_once(spark):
     """The time to split a line follows its length, not the square of it."""
     line = '"a,b",' * 100_000
