@@ -6,6 +6,7 @@ import time
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from table_helpers import rows_of
 
 from sessionrank import schema as S
@@ -105,3 +106,13 @@ def test_long_quoted_lines_are_read_once(spark):
     began = time.monotonic()
     assert df.select(F.size(split_fields(F.col("line")))).first()[0] == 100_001
     assert time.monotonic() - began < 15
+
+
+def test_first_deliveries_are_found_without_sorted_aggregates(spark):
+    # Deliveries made up for this test: 1 is new and comes twice, 2 was seen before.
+    rows = [(seq, batch, T0, 7, f"s{batch}", "iOS", T0, "view", False) for seq, batch in ((1, 5), (1, 4), (2, 4), (2, 5))]
+    rows.append((1, None, None, None, None, None, None, None, True))
+    schema = T.StructType([*S.FEED_SCHEMA.fields, T.StructField("_new", T.BooleanType())])
+    found = FEED._first_deliveries(spark.createDataFrame(rows, schema))
+    assert [(r.seq_no, r.batch_id, r.session_id) for r in found.collect()] == [(1, 4, "s4")]
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
